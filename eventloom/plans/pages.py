@@ -269,12 +269,23 @@ def refresh_ip_region_cache(spark: SparkSession, tables: str) -> DataFrame:
     return known.unionByName(new)
 
 
-def enriched_views(spark: SparkSession, tables: str) -> DataFrame:
+def dimensions(spark: SparkSession, tables: str) -> dict:
+    """The dimension tables enrichment reads, as they are now."""
+    return {
+        "snapshots": catalog.table(spark, tables, "project_settings"),
+        "ranges": catalog.table(spark, tables, "ip_ranges"),
+        "overrides": catalog.table(spark, tables, "region_overrides"),
+        "names": catalog.table(spark, tables, "region_names"),
+        "cache": catalog.table(spark, tables, "ip_regions"),
+        "ua_rules": catalog.table(spark, tables, "ua_rules"),
+    }
+
+
+def enrich_views(views: DataFrame, dims: dict) -> DataFrame:
     """Kept page views with page path, key, masked URL, search term, region and agent."""
-    ranges, overrides, names = _dims(spark, tables)
-    cache = catalog.table(spark, tables, "ip_regions")
-    rules = catalog.table(spark, tables, "ua_rules")
-    kept = _kept(spark, tables)
+    parsed = views.withColumn("_addr", parse_address(F.col("client_ip")))
+    attached = enrich.attach_settings(parsed, st.load_settings(dims["snapshots"]))
+    kept = attached.where(~agent_excluded() & ~address_excluded())
     cleaned = kept.select(
         "view_id",
         "project",
@@ -288,9 +299,10 @@ def enriched_views(spark: SparkSession, tables: str) -> DataFrame:
         urls.mask_params(F.col("url"), F.col("excluded_url_params"), *_rules()).alias("masked_url"),
         urls.search_term(F.col("url"), F.col("searchword_keys")).alias("search_term"),
     )
-    located = enrich.cached_regions(cleaned, cache, ranges, overrides, names)
-    return enrich.classify_user_agents(located, rules).drop("user_agent")
+    located = enrich.cached_regions(cleaned, dims["cache"], dims["ranges"], dims["overrides"], dims["names"])
+    return enrich.classify_user_agents(located, dims["ua_rules"]).drop("user_agent")
 
 
 def enrich_page_views(spark: SparkSession, tables: str) -> DataFrame:
-    return enriched_views(spark, tables)
+    """Every kept page view cleaned and enriched in one pass."""
+    return enrich_views(_views(spark, tables), dimensions(spark, tables))

@@ -20,38 +20,38 @@ from ..schemas import DEFAULT_PARAM_KEYS, DEFAULT_TZ, EVENT_COLUMNS, EVENT_TABLE
 REJECT_COLUMNS = ["message_id", "event_pos", "stage", "reason", "value"]
 
 
-def stage_messages(
-    messages: DataFrame,
+def stage_payloads(
+    rows: DataFrame,
     keys: Sequence[str] = DEFAULT_PARAM_KEYS,
     tz: str = DEFAULT_TZ,
 ) -> DataFrame:
-    """Every message as event rows and reject rows.
+    """Payload rows to event rows and reject rows.
 
-    Columns: message_id, value, received_ms, client_ip, event_pos, stage,
-    reason, then the event-table columns.  stage is null for loaded events.
+    ``rows`` has message_id, value, received_ms, client_ip, payload, and
+    stage/reason set where the row was already rejected upstream.  Output:
+    message_id, value, received_ms, client_ip, event_pos, stage, reason, then
+    the event-table columns; stage is null for loaded events.
     """
-    env = envelopes.split_envelopes(spread(messages), ["value"])
-    short = F.array(
-        F.struct(
-            F.lit(None).cast("int").alias("event_pos"),
-            F.lit(None).cast("string").alias("event_json"),
-            F.lit("envelope").alias("stage"),
-            F.lit("short_envelope").alias("reason"),
-        )
-    )
-    read = env.select(
+    read = rows.select(
         "message_id",
         "value",
         "received_ms",
         "client_ip",
-        "reject_reason",
+        F.col("stage").alias("_stage"),
+        F.col("reason").alias("_reason"),
         payloads.read_payload(F.col("payload")).alias("_read"),
     )
-    elements = F.when(F.col("reject_reason").isNotNull(), short).otherwise(
-        payloads.payload_elements(F.col("_read"))
+    early = F.array(
+        F.struct(
+            F.lit(None).cast("int").alias("event_pos"),
+            F.lit(None).cast("string").alias("event_json"),
+            F.col("_stage").alias("stage"),
+            F.col("_reason").alias("reason"),
+        )
     )
-    rows = read.select("message_id", "value", "received_ms", "client_ip", F.inline(elements))
-    flat = events.flatten_events(rows)
+    elements = F.when(F.col("_stage").isNotNull(), early).otherwise(payloads.payload_elements(F.col("_read")))
+    exploded = read.select("message_id", "value", "received_ms", "client_ip", F.inline(elements))
+    flat = events.flatten_events(exploded)
     promoted = events.promote_event_params(flat, keys)
     invalid = events.event_reject_reason(F.col("distinct_id"), F.col("event"), F.col("time"))
     checked = promoted.select(
@@ -59,8 +59,26 @@ def stage_messages(
         F.coalesce(F.col("stage"), F.when(invalid.isNotNull(), F.lit("event"))).alias("stage"),
         F.coalesce(F.col("reason"), invalid).alias("reason"),
     )
-    conformed = events.conform_events(checked, tz)
-    return barrier(conformed)
+    return barrier(events.conform_events(checked, tz))
+
+
+def stage_messages(
+    messages: DataFrame,
+    keys: Sequence[str] = DEFAULT_PARAM_KEYS,
+    tz: str = DEFAULT_TZ,
+) -> DataFrame:
+    """Every topic message as event rows and reject rows (see stage_payloads)."""
+    env = envelopes.split_envelopes(spread(messages), ["value"])
+    rows = env.select(
+        "message_id",
+        "value",
+        "received_ms",
+        "client_ip",
+        "payload",
+        F.when(F.col("reject_reason").isNotNull(), F.lit("envelope")).alias("stage"),
+        F.col("reject_reason").alias("reason"),
+    )
+    return stage_payloads(rows, keys, tz)
 
 
 def barrier(df: DataFrame) -> DataFrame:

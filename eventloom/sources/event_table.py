@@ -143,3 +143,62 @@ def upkeep(spark: SparkSession, path: str, as_of: dt.date, months: int = 12) ->
         every,
         lambda df: deduplicate(df.where(retained(F.col("event_date"), as_of, months))),
     )
+
+
+# ----------------------------------------------------- per-batch appends
+
+
+def append_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, prefix: str = "batch") -> None:
+    """Append one micro-batch of event rows, exactly once per batch id.
+
+    The batch is written to a staging folder, then its files are moved into
+    the month folders under names that carry the batch id.  A replay of the
+    same batch (after a failure between write and checkpoint) first removes
+    the files that batch id left behind, so no event is stored twice.
+    """
+    tag = f"{prefix}-{batch_id:012d}"
+    staged = f"{path.rstrip('/')}/_incoming/{tag}"
+    (
+        rows.select(*EVENT_TABLE_COLUMNS)
+        .sortWithinPartitions("event_month", *DEDUP_KEY)
+        .write.mode("overwrite")
+        .partitionBy("event_month")
+        .parquet(staged)
+    )
+    fs, jvm = _fs(spark, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    root = Path(path)
+    # Forget what an earlier attempt of this batch installed.
+    if fs.exists(root):
+        for month_dir in fs.listStatus(root):
+            if not month_dir.isDirectory() or not month_dir.getPath().getName().startswith("event_month="):
+                continue
+            for f in fs.listStatus(month_dir.getPath()):
+                if f.getPath().getName().startswith(tag + "-"):
+                    fs.delete(f.getPath(), False)
+    staged_path = Path(staged)
+    for month_dir in fs.listStatus(staged_path):
+        name = month_dir.getPath().getName()
+        if not month_dir.isDirectory() or not name.startswith("event_month="):
+            continue
+        target = Path(f"{path.rstrip('/')}/{name}")
+        fs.mkdirs(target)
+        for f in fs.listStatus(month_dir.getPath()):
+            fname = f.getPath().getName()
+            if fname.startswith("part-"):
+                if not fs.rename(f.getPath(), Path(target, f"{tag}-{fname}")):
+                    raise RuntimeError(f"could not install {fname}")
+    fs.delete(staged_path, True)
+
+
+def write_keyed(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", partition_by=()) -> None:
+    """Write a micro-batch side output under batch=<id>, replacing any
+    earlier attempt of the same batch (idempotent on replay)."""
+    out = rows.withColumn("batch", F.lit(batch_id))
+    (
+        out.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partition_by, "batch")
+        .format(fmt)
+        .save(path)
+    )
