@@ -19,6 +19,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 # Ship this module's UDF code with each task, so executors need not have
 # the package installed.
@@ -44,7 +45,7 @@ def _v6(text):
         return None
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def _ipv6_hex(s: pd.Series) -> pd.Series:
     return s.map(_v6, na_action="ignore")
 
@@ -99,7 +100,15 @@ def _rule_range(rule):
     }
 
 
-@pandas_udf("struct<family:int,start_hex:string,end_hex:string>")
+@pandas_udf(
+    StructType(
+        [
+            StructField("family", IntegerType()),
+            StructField("start_hex", StringType()),
+            StructField("end_hex", StringType()),
+        ]
+    )
+)
 def rule_range(rules: pd.Series) -> pd.DataFrame:
     """Inclusive address range of each exclusion rule; family is null when
     the rule is unusable."""

@@ -10,7 +10,9 @@ _MAX_MS = 9_000_000_000_000_000
 # The last millisecond of year 9999, the latest event time accepted.
 MAX_EVENT_MS = 253_402_300_799_999
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def millis_to_timestamp(ms: Column) -> Column:
@@ -19,7 +21,7 @@ def millis_to_timestamp(ms: Column) -> Column:
 
 def local_date_of_millis(ms: Column, tz: str) -> Column:
     """Calendar date of an epoch-millisecond instant in time zone tz."""
-    utc_wall = F.timestamp_add("MILLISECOND", ms, _EPOCH_NTZ)
+    utc_wall = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
 
 

@@ -142,9 +142,6 @@ def validate_events(events: DataFrame) -> DataFrame:
     )
 
 
-_TEXT_DEFAULT = F.lit("")
-
-
 def conform_events(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
     """Fill defaults, convert epoch milliseconds and derive event_date and event_month.
 
@@ -162,7 +159,7 @@ def conform_events(events: DataFrame, tz: str = DEFAULT_TZ) -> DataFrame:
             c = F.lit(None).cast("string")
             t = "string"
         if t == "string":
-            filled[name] = F.coalesce(c, _TEXT_DEFAULT)
+            filled[name] = F.coalesce(c, F.lit(""))
         elif t in ("bigint", "int"):
             filled[name] = F.coalesce(c, F.lit(0).cast(t))
         elif t == "boolean":

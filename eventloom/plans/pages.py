@@ -306,3 +306,8 @@ def enrich_views(views: DataFrame, dims: dict) -> DataFrame:
 def enrich_page_views(spark: SparkSession, tables: str) -> DataFrame:
     """Every kept page view cleaned and enriched in one pass."""
     return enrich_views(_views(spark, tables), dimensions(spark, tables))
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+REGION_NAMES_SQL = "SELECT key, name FROM region_names"

@@ -155,3 +155,95 @@ def table_upkeep(spark: SparkSession, tables: str, as_of: dt.date | None = None,
 def expired_rows(rows: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
     """Rows kept by expiry, without touching storage."""
     return expire(rows, as_of, months)
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+# Independent statements of what the reports return, over the tables as
+# views of the same names; tests compare the Spark jobs with them.
+
+_COLS = (
+    '_track_id, "time", event_date, "type", distinct_id, anonymous_id, event, _flush_time, '
+    "identity_anonymous_id, identity_android_id, lib_method, lib, lib_version, app_version, "
+    "lib_detail, town_name, town_action, is_first_day, os, os_version, manufacturer, model, brand, "
+    "screen_width, screen_height, timezone_offset, app_id, app_name, wifi, network_type, "
+    "lib_plugin_version, device_id, raw_identities, raw_lib, raw_properties, raw_event_params, "
+    "event_month, arrival_received_ms, arrival_message_id, arrival_event_pos"
+)
+
+DEDUPLICATED_EVENTS_SQL = f"""
+SELECT {_COLS} FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY _track_id, event_date, event, distinct_id, "time"
+    ORDER BY arrival_received_ms DESC NULLS LAST, arrival_message_id DESC NULLS LAST,
+             arrival_event_pos DESC NULLS LAST) AS rn
+  FROM event_store) WHERE rn = 1
+"""
+
+_DEDUP = f"WITH d AS ({DEDUPLICATED_EVENTS_SQL})"
+
+MONTHLY_EVENT_COUNTS_SQL = f"""{_DEDUP}
+SELECT event_month, app_id, event, count(*) AS events, count(DISTINCT distinct_id) AS users
+FROM d GROUP BY ALL"""
+
+APP_DAILY_ACTIVITY_SQL = f"""{_DEDUP}
+SELECT event_date, app_id, count(*) AS events, count(DISTINCT distinct_id) AS users,
+       count(DISTINCT nullif(device_id, '')) AS devices
+FROM d GROUP BY ALL"""
+
+APP_VERSION_DAILY_USERS_SQL = f"""{_DEDUP}
+SELECT event_date, app_id, app_version, count(DISTINCT distinct_id) AS users,
+       count(DISTINCT distinct_id) / max(app_users) AS share
+FROM d JOIN (SELECT event_date, app_id, count(DISTINCT distinct_id) AS app_users FROM d GROUP BY ALL)
+USING (event_date, app_id) GROUP BY ALL"""
+
+DEVICE_MODEL_COUNTS_SQL = f"""{_DEDUP}
+SELECT os, manufacturer, model, count(DISTINCT nullif(device_id, '')) AS devices, count(*) AS events
+FROM d GROUP BY ALL"""
+
+TOWN_ACTION_COUNTS_SQL = f"""{_DEDUP}
+SELECT town_name, town_action, count(*) AS events, count(DISTINCT distinct_id) AS users
+FROM d WHERE town_name <> '' OR town_action <> '' GROUP BY ALL"""
+
+FIRST_DAY_USERS_SQL = f"""{_DEDUP}
+SELECT event_date, app_id, count(DISTINCT distinct_id) FILTER (WHERE is_first_day) AS first_day_users,
+       count(DISTINCT distinct_id) AS users
+FROM d GROUP BY ALL HAVING bool_or(is_first_day)"""
+
+NETWORK_TYPE_DAILY_SHARE_SQL = f"""{_DEDUP}
+SELECT event_date, network_type, wifi, events, events / sum(events) OVER (PARTITION BY event_date) AS share
+FROM (SELECT event_date, network_type, wifi, count(*) AS events FROM d GROUP BY ALL)"""
+
+SDK_VERSION_COUNTS_SQL = f"""{_DEDUP}
+SELECT lib, lib_version, lib_method, count(DISTINCT nullif(device_id, '')) AS devices,
+       count(*) AS events, max("time") AS last_seen
+FROM d GROUP BY ALL"""
+
+DELIVERY_DELAY_QUANTILES_SQL = f"""{_DEDUP},
+x AS (SELECT event_date, lib, epoch_ms(_flush_time) - epoch_ms("time") AS delay,
+             row_number() OVER (PARTITION BY event_date, lib ORDER BY epoch_ms(_flush_time) - epoch_ms("time")) AS r,
+             count(*) OVER (PARTITION BY event_date, lib) AS n
+      FROM d WHERE epoch_ms(_flush_time) > 0)
+SELECT event_date, lib, max(n) AS "rows",
+       min(delay) FILTER (WHERE r >= ceil(n * 0.5)) AS p50,
+       min(delay) FILTER (WHERE r >= ceil(n * 0.9)) AS p90,
+       min(delay) FILTER (WHERE r >= ceil(n * 0.99)) AS p99
+FROM x GROUP BY ALL"""
+
+LATE_ARRIVAL_REPORT_SQL = """
+WITH l AS (SELECT event_month,
+  CAST(make_timestamp(arrival_received_ms * 1000) + INTERVAL 8 HOUR AS DATE) - event_date AS lag
+  FROM event_store)
+SELECT event_month,
+  CASE WHEN lag < 0 THEN 'early' WHEN lag = 0 THEN '0' WHEN lag = 1 THEN '1'
+       WHEN lag <= 7 THEN '2-7' WHEN lag <= 30 THEN '8-30' ELSE 'over 30' END AS bucket,
+  count(*) AS "rows"
+FROM l WHERE lag IS NOT NULL GROUP BY ALL"""
+
+DUPLICATE_EVENT_REPORT_SQL = """
+SELECT event_month, count(*) AS "rows",
+  count(DISTINCT (_track_id, event_date, event, distinct_id, "time")) AS events,
+  count(*) - count(DISTINCT (_track_id, event_date, event, distinct_id, "time")) AS duplicates,
+  count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM event_store e2 WHERE e2.event_month = e.event_month)) AS exact_repeats
+FROM event_store e GROUP BY event_month"""
+
+SCAN_EVENT_DATES_SQL = f"SELECT {_COLS} FROM event_store"

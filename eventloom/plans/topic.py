@@ -237,3 +237,19 @@ def stale_event_report(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -
         .groupBy("day", "cause")
         .agg(F.count(F.lit(1)).alias("events"))
     )
+
+
+# ------------------------------------------------ reference SQL (DuckDB)
+
+ENVELOPE_FIELDS_SQL = r"""
+SELECT topic || '-' || kafka_partition || '-' || kafka_offset AS message_id,
+  CASE WHEN ok AND regexp_matches(m.a, '^[+-]?[0-9]+$') THEN TRY_CAST(m.a AS BIGINT) END AS received_ms,
+  CASE WHEN ok THEN m.b END AS crc,
+  CASE WHEN ok THEN m.c END AS gzip,
+  CASE WHEN ok THEN m.d END AS client_ip,
+  CASE WHEN ok THEN m.e END AS payload,
+  CASE WHEN ok THEN NULL ELSE 'short_envelope' END AS reject_reason
+FROM (SELECT *, regexp_extract(value, '^([^,]*),([^,]*),([^,]*),([^,]*),(.*)$', ['a','b','c','d','e'], 's') AS m,
+             coalesce(regexp_matches(value, '^[^,]*,[^,]*,[^,]*,[^,]*,', 's'), false) AS ok
+      FROM topic_messages)
+"""
