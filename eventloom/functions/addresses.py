@@ -40,7 +40,7 @@ def _v6(text):
     if text is None or "%" in text:
         return None
     try:
-        return ipaddress.IPv6Address(text).exploded.replace(":", "")
+        return format(int(ipaddress.IPv6Address(text)), "032x")
     except ValueError:
         return None
 

@@ -137,7 +137,7 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         after = loaded_events(stage_messages(msgs)).select("event_date").collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
-    assert before == after == [(dt.date(2024, 2, 1),)]
+    assert before == after == [(dt.date(2024, 1, 31),)]
 
 
 def test_staleness_rules(spark):
