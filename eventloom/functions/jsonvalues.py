@@ -9,27 +9,11 @@ coerced by its JSON type: these helpers read that type with
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT")
-
 
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_null(v: Column) -> Column:
-    return v.isNull() | (_kind(v) == F.lit("VOID"))
-
-
-def _is_container(v: Column) -> Column:
-    k = _kind(v)
-    return k.startswith("OBJECT") | k.startswith("ARRAY")
-
-
-def _is_integer(v: Column) -> Column:
-    k = _kind(v)
-    return k.isin(*_INTEGER_KINDS) | k.rlike(r"^DECIMAL\(\d+,0\)$")
-
-
 def is_string(v: Column) -> Column:
     """True when the value is a JSON string."""
     return F.coalesce(_kind(v) == F.lit("STRING"), F.lit(False))
@@ -39,87 +23,85 @@ def is_object(v: Column) -> Column:
     return F.coalesce(_kind(v).startswith("OBJECT"), F.lit(False))
 
 
-def as_text(v: Column) -> Column:
+# The coercions below are written as SQL text over an operand (a column
+# name or field path such as "`_props`.`$os`"): one expression per column
+# instead of a tree built call by call, which keeps plan building cheap for
+# the thirty-odd columns of an event.
+
+_KIND = "schema_of_variant({v})"
+_NULL = "({v} IS NULL OR " + _KIND + " = 'VOID')"
+_INTEGER = _KIND + " IN ('BIGINT', 'INT', 'SMALLINT', 'TINYINT')"
+
+_TEXT = (
+    "CASE WHEN " + _NULL + " THEN CAST(NULL AS STRING)"
+    " WHEN " + _KIND + " LIKE 'OBJECT%' OR " + _KIND + " LIKE 'ARRAY%' THEN ''"
+    " ELSE try_variant_get({v}, '$', 'string') END"
+)
+
+_LONG = (
+    "CASE WHEN " + _NULL + " THEN CAST(NULL AS BIGINT)"
+    " WHEN " + _INTEGER + " THEN try_variant_get({v}, '$', 'bigint')"
+    " WHEN " + _KIND + " LIKE 'DECIMAL%'"
+    " THEN coalesce(try_cast(try_variant_get({v}, '$', 'decimal(38,9)') AS BIGINT), 0L)"
+    " WHEN " + _KIND + " IN ('DOUBLE', 'FLOAT')"
+    " THEN coalesce(try_cast(try_variant_get({v}, '$', 'double') AS BIGINT), 0L)"
+    " WHEN " + _KIND + " = 'BOOLEAN' THEN IF(try_variant_get({v}, '$', 'boolean'), 1L, 0L)"
+    " WHEN " + _KIND + " = 'STRING' THEN coalesce("
+    "CASE WHEN trim(try_variant_get({v}, '$', 'string')) RLIKE '^[+-]?[0-9]+$'"
+    " THEN try_cast(trim(try_variant_get({v}, '$', 'string')) AS BIGINT) END,"
+    " try_cast(try_cast(trim(try_variant_get({v}, '$', 'string')) AS DOUBLE) AS BIGINT), 0L)"
+    " ELSE 0L END"
+)
+
+_BOOL = (
+    "CASE WHEN " + _NULL + " THEN CAST(NULL AS BOOLEAN)"
+    " WHEN " + _KIND + " = 'BOOLEAN' THEN try_variant_get({v}, '$', 'boolean')"
+    " WHEN " + _KIND + " = 'STRING' THEN try_variant_get({v}, '$', 'string') = 'true'"
+    " WHEN " + _INTEGER + " OR " + _KIND + " RLIKE '^DECIMAL[(][0-9]+,0[)]$'"
+    " THEN coalesce(try_variant_get({v}, '$', 'decimal(38,0)') != 0, false)"
+    " ELSE false END"
+)
+
+
+def text_sql(v: str) -> str:
+    """SQL of the text rule for operand ``v``."""
+    return _TEXT.format(v=v)
+
+
+def as_text(v: str) -> Column:
     """Strings as they are, scalars as their JSON text, objects and arrays ''.
 
     JSON null or an absent key gives null.
     """
-    return (
-        F.when(_is_null(v), F.lit(None).cast("string"))
-        .when(_is_container(v), F.lit(""))
-        .otherwise(F.try_variant_get(v, "$", "string"))
-    )
+    return F.expr(text_sql(v))
 
 
-def as_long(v: Column) -> Column:
+def as_long(v: str) -> Column:
     """Numbers and numeric strings truncate toward zero, true 1, false 0, else 0."""
-    s = F.try_variant_get(v, "$", "string")
-    trimmed = F.trim(s)
-    from_text = F.coalesce(
-        F.when(trimmed.rlike(r"^[+-]?[0-9]+$"), trimmed.try_cast("bigint")),
-        trimmed.try_cast("double").try_cast("bigint"),
-        F.lit(0).cast("bigint"),
-    )
-    k = _kind(v)
-    return (
-        F.when(_is_null(v), F.lit(None).cast("bigint"))
-        .when(k.isin(*_INTEGER_KINDS), F.try_variant_get(v, "$", "bigint"))
-        .when(
-            k.startswith("DECIMAL"),
-            F.coalesce(
-                F.try_variant_get(v, "$", "decimal(38,9)").try_cast("bigint"),
-                F.lit(0).cast("bigint"),
-            ),
-        )
-        .when(
-            k.isin("DOUBLE", "FLOAT"),
-            F.coalesce(
-                F.try_variant_get(v, "$", "double").try_cast("bigint"),
-                F.lit(0).cast("bigint"),
-            ),
-        )
-        .when(
-            k == F.lit("BOOLEAN"),
-            F.when(F.try_variant_get(v, "$", "boolean"), F.lit(1)).otherwise(F.lit(0)).cast("bigint"),
-        )
-        .when(k == F.lit("STRING"), from_text)
-        .otherwise(F.lit(0).cast("bigint"))
-    )
+    return F.expr(_LONG.format(v=v))
 
 
-def as_int(v: Column) -> Column:
+def as_int(v: str) -> Column:
     """as_long narrowed to a 32-bit integer; out-of-range values give 0."""
-    x = as_long(v)
-    return F.when(x.isNull(), F.lit(None).cast("int")).otherwise(
-        F.coalesce(x.try_cast("int"), F.lit(0))
-    )
+    x = "(" + _LONG.format(v=v) + ")"
+    return F.expr(f"CASE WHEN {x} IS NULL THEN CAST(NULL AS INT) ELSE coalesce(try_cast({x} AS INT), 0) END")
 
 
-def as_bool(v: Column) -> Column:
+def as_bool(v: str) -> Column:
     """True only for true, the string 'true' or a non-zero integer."""
-    k = _kind(v)
-    return (
-        F.when(_is_null(v), F.lit(None).cast("boolean"))
-        .when(k == F.lit("BOOLEAN"), F.try_variant_get(v, "$", "boolean"))
-        .when(k == F.lit("STRING"), F.try_variant_get(v, "$", "string") == F.lit("true"))
-        .when(
-            _is_integer(v),
-            F.coalesce(F.try_variant_get(v, "$", "decimal(38,0)") != F.lit(0), F.lit(False)),
-        )
-        .otherwise(F.lit(False))
-    )
+    return F.expr(_BOOL.format(v=v))
 
 
-def as_text_array(v: Column) -> Column:
+def as_text_array(v: str) -> Column:
     """Element texts when the value is an array, else null.
 
     Elements follow the text rule, except that a JSON null element reads as
     the text 'null', as a JSON tree's text of it does.
     """
-    arr = F.try_variant_get(v, "$", "array<variant>")
-    return F.when(
-        F.coalesce(_kind(v).startswith("ARRAY"), F.lit(False)),
-        F.transform(arr, lambda e: F.coalesce(as_text(e), F.lit("null"))),
+    element = text_sql("_e")
+    return F.expr(
+        f"CASE WHEN coalesce({_KIND.format(v=v)} LIKE 'ARRAY%', false)"
+        f" THEN transform(try_variant_get({v}, '$', 'array<variant>'), _e -> coalesce({element}, 'null')) END"
     )
 
 

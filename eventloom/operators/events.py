@@ -76,17 +76,16 @@ def flatten_events(events: DataFrame, event_json: str = "event_json") -> DataFra
         F.from_json(ev["lib"], _LIB_SCHEMA, JSON_OPTIONS).alias("_lib"),
         F.from_json(ev["properties"], _PROPERTIES_SCHEMA, JSON_OPTIONS).alias("_props"),
     )
-    ids, lib, props = F.col("_ids"), F.col("_lib"), F.col("_props")
-    params = props["event_params"]
+    params = F.col("_props")["event_params"]
     fields = [
-        as_long(F.col("_v_track_id")).alias("_track_id"),
-        as_long(F.col("_vtime")).alias("time"),
-        as_long(F.col("_v_flush_time")).alias("_flush_time"),
+        as_long("`_v_track_id`").alias("_track_id"),
+        as_long("`_vtime`").alias("time"),
+        as_long("`_v_flush_time`").alias("_flush_time"),
     ]
-    fields += [as_text(F.col("_v" + n)).alias(n) for n in ("type", "distinct_id", "anonymous_id", "event")]
-    fields += [as_text(ids["$" + n]).alias(n) for n in _IDENTITY]
-    fields += [as_text(lib["$" + n]).alias(n) for n in _LIB]
-    fields += [fn(props["$" + n]).alias(n) for n, fn in _PROPERTIES]
+    fields += [as_text(f"`_v{n}`").alias(n) for n in ("type", "distinct_id", "anonymous_id", "event")]
+    fields += [as_text(f"`_ids`.`${n}`").alias(n) for n in _IDENTITY]
+    fields += [as_text(f"`_lib`.`${n}`").alias(n) for n in _LIB]
+    fields += [fn(f"`_props`.`${n}`").alias(n) for n, fn in _PROPERTIES]
     fields += [
         F.col("raw_identities"),
         F.col("raw_lib"),

@@ -27,6 +27,33 @@ def estimate_distinct(c: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(c, HLL_LG_K)).cast("double")
 
 
+# Hash buckets per group for top-k: a group's items are ranked in this many
+# tasks first, so one project with most of the terms is not one task.
+TOP_K_BUCKETS = 64
+
+
+def top_k(counts: DataFrame, group: str, item: str, weight: str, k: int, buckets: int = TOP_K_BUCKETS) -> DataFrame:
+    """The k heaviest items per group, ties by smaller item, ranked 1..k.
+
+    ``counts`` has one row per (group, item).  Items are first ranked within
+    (group, hash bucket of item) and cut to k there; every global top-k item
+    is in its bucket's top k, so the second ranking over at most
+    k * buckets rows per group gives the exact answer.
+    """
+    order = [F.desc(weight), F.asc(item)]
+    bucket = F.pmod(F.xxhash64(F.col(item)), F.lit(buckets))
+    local = Window.partitionBy(group, "_bucket").orderBy(*order)
+    overall = Window.partitionBy(group).orderBy(*order)
+    return (
+        counts.withColumn("_bucket", bucket)
+        .withColumn("_local", F.row_number().over(local))
+        .where(F.col("_local") <= k)
+        .withColumn("rank", F.row_number().over(overall).cast("int"))
+        .where(F.col("rank") <= k)
+        .select(group, "rank", item, weight)
+    )
+
+
 def duplicate_report(rows: DataFrame) -> DataFrame:
     """Per month: stored rows, distinct event keys, later copies, exact repeats.
 
@@ -141,32 +168,68 @@ def _delays(events: DataFrame) -> DataFrame:
     )
 
 
+# Exact quantiles look for a rank first among blocks of 2**bits delay values,
+# then only inside the block that holds it, so no task sorts more than
+# 2**bits distinct delays of one group.
+DELAY_BLOCK_BITS = 16
+DELAY_QUANTILES = [("p50", 0.5), ("p90", 0.9), ("p99", 0.99)]
+
+
 def delivery_delay_quantiles(events: DataFrame) -> DataFrame:
     """Exact nearest-rank p50/p90/p99 of the SDK delivery delay per day and SDK.
 
-    Rows are first counted per distinct delay, so a group's task holds its
-    distinct delays, not its rows; a running count then finds each rank.
+    Rows are counted per distinct delay, then per block of delays.  A
+    running count over a group's blocks tells which block holds each rank
+    and how many rows come before it; a second running count inside that
+    block alone finds the delay.
     """
-    counted = _delays(events).groupBy("event_date", "lib", "delay").agg(F.count(F.lit(1)).alias("n"))
-    g = Window.partitionBy("event_date", "lib")
-    running = counted.select(
-        "event_date",
-        "lib",
-        "delay",
-        F.sum("n").over(g.orderBy("delay").rowsBetween(Window.unboundedPreceding, 0)).alias("upto"),
-        F.sum("n").over(g).alias("rows"),
+    keys = ["event_date", "lib"]
+    unbounded = Window.unboundedPreceding
+    counted = (
+        _delays(events)
+        .groupBy(*keys, "delay")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("block", F.shiftright(F.col("delay"), DELAY_BLOCK_BITS))
     )
-
-    def nearest_rank(q):
-        # smallest delay whose running count reaches ceil(q * rows)
-        need = F.ceil(F.col("rows") * F.lit(q))
-        return F.min(F.when(F.col("upto") >= need, F.col("delay"))).cast("bigint")
-
-    return running.groupBy("event_date", "lib").agg(
-        F.first("rows").alias("rows"),
-        nearest_rank(0.5).alias("p50"),
-        nearest_rank(0.9).alias("p90"),
-        nearest_rank(0.99).alias("p99"),
+    g = Window.partitionBy(*keys)
+    blocks = (
+        counted.groupBy(*keys, "block")
+        .agg(F.sum("n").alias("bn"))
+        .select(
+            *keys,
+            "block",
+            "bn",
+            (F.sum("bn").over(g.orderBy("block").rowsBetween(unbounded, 0)) - F.col("bn")).alias("before"),
+            F.sum("bn").over(g).alias("rows"),
+        )
+    )
+    wanted = F.array(
+        *[F.struct(F.lit(name).alias("q"), F.ceil(F.col("rows") * F.lit(p)).alias("need")) for name, p in DELAY_QUANTILES]
+    )
+    targets = (
+        blocks.select(*keys, "block", "bn", "before", "rows", F.inline(wanted))
+        .where((F.col("need") > F.col("before")) & (F.col("need") <= F.col("before") + F.col("bn")))
+        .select(
+            *[F.col(k).alias("_t" + k) for k in keys],
+            F.col("block").alias("_tblock"),
+            "rows",
+            "q",
+            (F.col("need") - F.col("before")).alias("need"),
+        )
+    )
+    same = F.col("block") == F.col("_tblock")
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col("_t" + k))
+    inside = Window.partitionBy(*keys, "q").orderBy("delay").rowsBetween(unbounded, 0)
+    picked = (
+        counted.join(targets, same)
+        .withColumn("upto", F.sum("n").over(inside))
+        .where(F.col("upto") >= F.col("need"))
+        .groupBy(*keys, "rows", "q")
+        .agg(F.min("delay").alias("delay"))
+    )
+    return picked.groupBy(*keys, "rows").agg(
+        *[F.max(F.when(F.col("q") == name, F.col("delay"))).cast("bigint").alias(name) for name, _ in DELAY_QUANTILES]
     )
 
 

@@ -7,7 +7,7 @@ from .. import catalog
 from ..catalog import spread
 from ..functions.addresses import in_ranges, ipv4_prefix_text, ipv6_prefix_text, parse_address
 from ..functions.times import local_date
-from ..operators import enrich, settings as st, urls
+from ..operators import enrich, reports, settings as st, urls
 from ..operators.reports import estimate_distinct
 
 
@@ -162,15 +162,8 @@ def _terms(spark: SparkSession, tables: str) -> DataFrame:
 
 def top_search_terms(spark: SparkSession, tables: str, k: int = 10) -> DataFrame:
     """Each project's k most viewed search terms (ties: smaller term first)."""
-    from pyspark.sql import Window
-
     counts = _terms(spark, tables).groupBy("settings_project", "search_term").agg(F.count(F.lit(1)).alias("views"))
-    w = Window.partitionBy("settings_project").orderBy(F.desc("views"), F.asc("search_term"))
-    return (
-        counts.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
-        .select("settings_project", F.col("rank").cast("int").alias("rank"), "search_term", "views")
-    )
+    return reports.top_k(counts, "settings_project", "search_term", "views", k)
 
 
 def search_term_daily_counts(spark: SparkSession, tables: str) -> DataFrame:
