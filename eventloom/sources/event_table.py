@@ -62,15 +62,22 @@ def _months_on_disk(spark: SparkSession, path: str) -> list[int]:
     return sorted(out)
 
 
-def _swap_months(spark: SparkSession, path: str, staged: str, months: Iterable[int]) -> None:
+def _swap_months(spark: SparkSession, path: str, staged: str, run: str, months: Iterable[int]) -> str:
     """Replace each month folder by its staged copy; months with no staged
-    copy are removed.  Only folders this job staged or replaced are deleted."""
+    copy leave the table.
+
+    Replaced month folders are moved, not deleted, to ``_replaced/<run>``
+    beside the months (hidden from readers, which skip ``_`` folders), so a
+    rewrite never destroys table data it did not write itself; purging that
+    folder is left to the storage's own lifecycle rules.  Returns it.
+    """
     fs, jvm = _fs(spark, path)
     Path = jvm.org.apache.hadoop.fs.Path
+    replaced = f"{path.rstrip('/')}/_replaced/{run}"
     for m in months:
         live = Path(f"{path}/event_month={m}")
         new = Path(f"{staged}/event_month={m}")
-        old = Path(f"{staged}/replaced/event_month={m}")
+        old = Path(f"{replaced}/event_month={m}")
         if fs.exists(live):
             fs.mkdirs(old.getParent())
             if not fs.rename(live, old):
@@ -78,13 +85,16 @@ def _swap_months(spark: SparkSession, path: str, staged: str, months: Iterable[i
         if fs.exists(new):
             if not fs.rename(new, live):
                 raise RuntimeError(f"could not install month {m}")
+    # The staging folder was created by this run; only its empty shell is left.
     fs.delete(Path(staged), True)
+    return replaced
 
 
 def _rewrite(spark: SparkSession, path: str, months: list[int], transform) -> None:
     if not months:
         return
-    staged = f"{path.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    run = uuid.uuid4().hex
+    staged = f"{path.rstrip('/')}/_staging-{run}"
     current = read_events(spark, path).where(F.col("event_month").isin(months))
     out = transform(current)
     (
@@ -94,7 +104,7 @@ def _rewrite(spark: SparkSession, path: str, months: list[int], transform) -> No
         .partitionBy("event_month")
         .parquet(staged)
     )
-    _swap_months(spark, path, staged, months)
+    _swap_months(spark, path, staged, run, months)
 
 
 def compact_months(spark: SparkSession, path: str, months: Iterable[int] | None = None) -> None:
@@ -151,31 +161,36 @@ def upkeep(spark: SparkSession, path: str, as_of: dt.date, months: int = 12) ->
 def append_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, prefix: str = "batch") -> None:
     """Append one micro-batch of event rows, exactly once per batch id.
 
-    The batch is written to a staging folder, then its files are moved into
-    the month folders under names that carry the batch id.  A replay of the
-    same batch (after a failure between write and checkpoint) first removes
-    the files that batch id left behind, so no event is stored twice.
+    The batch is written to a staging folder of its own, then its files are
+    moved into the month folders under names that carry the batch id.  A
+    replay of the same batch (after a failure between write and checkpoint)
+    first moves the files an earlier attempt installed to
+    ``_replaced/<tag>-<attempt>``, out of the table, so no event is stored
+    twice and nothing is deleted.
     """
     tag = f"{prefix}-{batch_id:012d}"
-    staged = f"{path.rstrip('/')}/_incoming/{tag}"
+    attempt = uuid.uuid4().hex
+    staged = f"{path.rstrip('/')}/_incoming/{tag}-{attempt}"
     (
         rows.select(*EVENT_TABLE_COLUMNS)
         .sortWithinPartitions("event_month", *DEDUP_KEY)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .partitionBy("event_month")
         .parquet(staged)
     )
     fs, jvm = _fs(spark, path)
     Path = jvm.org.apache.hadoop.fs.Path
     root = Path(path)
-    # Forget what an earlier attempt of this batch installed.
-    if fs.exists(root):
-        for month_dir in fs.listStatus(root):
-            if not month_dir.isDirectory() or not month_dir.getPath().getName().startswith("event_month="):
-                continue
-            for f in fs.listStatus(month_dir.getPath()):
-                if f.getPath().getName().startswith(tag + "-"):
-                    fs.delete(f.getPath(), False)
+    for month_dir in fs.listStatus(root):
+        name = month_dir.getPath().getName()
+        if not month_dir.isDirectory() or not name.startswith("event_month="):
+            continue
+        for f in fs.listStatus(month_dir.getPath()):
+            if f.getPath().getName().startswith(tag + "-"):
+                aside = Path(f"{path.rstrip('/')}/_replaced/{tag}-{attempt}/{name}")
+                fs.mkdirs(aside)
+                if not fs.rename(f.getPath(), Path(aside, f.getPath().getName())):
+                    raise RuntimeError(f"could not move aside {f.getPath()}")
     staged_path = Path(staged)
     for month_dir in fs.listStatus(staged_path):
         name = month_dir.getPath().getName()
@@ -188,17 +203,44 @@ def append_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int,
             if fname.startswith("part-"):
                 if not fs.rename(f.getPath(), Path(target, f"{tag}-{fname}")):
                     raise RuntimeError(f"could not install {fname}")
+    # Staged by this attempt; what is left are empty folders and markers.
     fs.delete(staged_path, True)
 
 
 def write_keyed(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", partition_by=()) -> None:
-    """Write a micro-batch side output under batch=<id>, replacing any
-    earlier attempt of the same batch (idempotent on replay)."""
-    out = rows.withColumn("batch", F.lit(batch_id))
-    (
-        out.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch")
-        .format(fmt)
-        .save(path)
-    )
+    """Write a micro-batch side output under ``batch=<id>``, once per batch id.
+
+    The attempt writes to a staging folder of its own; then each of its
+    ``<partitions>/batch=<id>`` folders is moved into place unless an earlier
+    attempt of the same batch already installed it (a replay reads the same
+    input, so that folder holds the same rows).  Folder moves are atomic, so
+    a reader sees a batch's folder whole or not at all.
+    """
+    attempt = uuid.uuid4().hex
+    staged = f"{path.rstrip('/')}/_incoming/batch-{batch_id}-{attempt}"
+    rows.withColumn("batch", F.lit(batch_id)).write.mode("errorifexists").partitionBy(
+        *partition_by, "batch"
+    ).format(fmt).save(staged)
+    fs, jvm = _fs(rows.sparkSession, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+
+    def leaves(folder, depth):
+        if depth == 0:
+            return [folder]
+        out = []
+        for st in fs.listStatus(folder):
+            if st.isDirectory() and "=" in st.getPath().getName():
+                out += leaves(st.getPath(), depth - 1)
+        return out
+
+    root = Path(staged)
+    for leaf in leaves(root, len(partition_by) + 1):
+        relative = leaf.toUri().getPath()[len(root.toUri().getPath()) :].lstrip("/")
+        target = Path(f"{path.rstrip('/')}/{relative}")
+        if fs.exists(target):
+            continue
+        fs.mkdirs(target.getParent())
+        if not fs.rename(leaf, target):
+            raise RuntimeError(f"could not install {relative}")
+    # Staged by this attempt: folders already installed were moved out.
+    fs.delete(root, True)
