@@ -15,14 +15,8 @@ def table_path(tables: str, name: str) -> str:
     return f"{tables.rstrip('/')}/{name}.parquet"
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for ``name`` under the session's shared checkpoint folder.
-
-    Output tables, stream checkpoints and quarantine folders live beside
-    Spark's own checkpoints, in the folder the cluster names in
-    ``spark.checkpoint.dir``.  Only a local session without that setting gets
-    one of its own, under the system temporary folder.
-    """
+def _shared_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder; a local session without one gets its own."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         master = spark.sparkContext.master
@@ -30,7 +24,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job output")
         root = tempfile.mkdtemp(prefix="eventloom-")
         spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for ``name`` under the session's shared checkpoint folder.
+
+    Output tables, stream checkpoints and quarantine folders live beside
+    Spark's own checkpoints, in the folder the cluster names in
+    ``spark.checkpoint.dir``.  Only a local session without that setting gets
+    one of its own, under the system temporary folder.
+    """
+    root = _shared_root(spark)
     if root.startswith("/") or root.startswith("file:"):
         base = root[5:] if root.startswith("file:") else root
         os.makedirs(base, exist_ok=True)
@@ -41,6 +48,21 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Store a small derived dimension once and read it back.
+
+    Settings parsed from their document or address ranges cut into buckets
+    are computed through shuffles and Python; the size check before a
+    broadcast and every join that uses them would each recompute that.  A
+    reliable checkpoint in the shared checkpoint folder computes it once and
+    survives the loss of executors.  Streaming frames pass unchanged.
+    """
+    if df.isStreaming:
+        return df
+    _shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a batch input over all cores when its scan yields fewer splits.
 

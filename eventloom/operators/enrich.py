@@ -9,6 +9,7 @@ Spark shuffles both sides on the join key (AQE splits skewed keys).
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..catalog import materialize
 from ..functions.addresses import parse_address
 from ..functions.jsonvalues import blank
 from .settings import RULE_COLUMNS, compiles, with_rule_ranges
@@ -37,7 +38,7 @@ def attach_settings(
     A row whose project has no entry takes the default entry's whole record
     (never merged field by field); with no default entry its lists are empty.
     """
-    settings = with_rule_ranges(settings)
+    settings = materialize(with_rule_ranges(settings))
     rules = F.struct(*RULE_COLUMNS, "excluded_ranges")
     own = small_side(settings.select(F.col("project").alias("_sp"), rules.alias("_own")))
     dflt = small_side(
@@ -118,7 +119,7 @@ def geolocate(df: DataFrame, ranges: DataFrame, ip_col: str = "client_ip") -> Da
     A range join: equi-join on (family, bucket), then a between test on the
     fixed-width hex address; no nested-loop join.
     """
-    buckets = bucket_ranges(ranges)
+    buckets = materialize(bucket_ranges(ranges))
     parsed = "_addr" in df.columns
     keyed = (df if parsed else df.withColumn("_addr", parse_address(F.col(ip_col)))).withColumns(
         {
