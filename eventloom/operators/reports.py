@@ -152,6 +152,47 @@ def network_type_daily_share(events: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("events") / F.sum("events").over(day))
 
 
+# Host part of an absolute URL: after the scheme and any user info, up to
+# the port, path, query or fragment.
+URL_HOST_PATTERN = r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)"
+
+
+def _url_host(url: Column) -> Column:
+    return F.lower(F.regexp_extract(url, URL_HOST_PATTERN, 1))
+
+
+def referrer_host_counts(events: DataFrame) -> DataFrame:
+    """Web events and users per day, application and referrer host.
+
+    Only events carrying a page URL (``$url`` in their properties) count.
+    A blank referrer is ``direct``; a referrer on the page's own host is
+    ``internal``; anything else is ``external``.  The JSON fields are read
+    in the JVM, so the report stays in whole-stage code; partial counts
+    combine before the shuffle and distinct users are counted in two
+    levels, so one busy host is spread over many tasks.
+    """
+    referrer = F.coalesce(F.get_json_object("raw_properties", "$['$referrer']"), F.lit(""))
+    page = F.get_json_object("raw_properties", "$['$url']")
+    host = _url_host(referrer)
+    kind = (
+        F.when(F.trim(referrer) == "", F.lit("direct"))
+        .when((host != "") & (host == _url_host(page)), F.lit("internal"))
+        .otherwise(F.lit("external"))
+    )
+    return (
+        events.where(page.isNotNull())
+        .select(
+            "event_date",
+            "app_id",
+            "distinct_id",
+            kind.alias("referrer_kind"),
+            F.when(F.trim(referrer) == "", F.lit("")).otherwise(host).alias("referrer_host"),
+        )
+        .groupBy("event_date", "app_id", "referrer_kind", "referrer_host")
+        .agg(F.count(F.lit(1)).alias("events"), F.countDistinct("distinct_id").alias("users"))
+    )
+
+
 def sdk_version_counts(events: DataFrame) -> DataFrame:
     return events.groupBy("lib", "lib_version", "lib_method").agg(
         F.countDistinct(_non_empty(F.col("device_id"))).alias("devices"),

@@ -7,7 +7,7 @@ from .. import catalog
 from ..catalog import spread
 from ..functions.addresses import in_ranges, ipv4_prefix_text, ipv6_prefix_text, parse_address
 from ..functions.times import local_date
-from ..operators import enrich, reports, settings as st, urls
+from ..operators import enrich, reports, sessions, settings as st, urls
 from ..operators.reports import estimate_distinct
 
 
@@ -129,6 +129,26 @@ def page_path_view_counts(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def session_page_flows(spark: SparkSession, tables: str) -> DataFrame:
+    """Views, visit entries, exits and single-view visits per project and page path.
+
+    A visitor is one project, client address and user agent; a visit ends
+    after thirty minutes without a view.  Excluded traffic is left out
+    before visits are formed.
+    """
+    views = _kept(spark, tables).select(
+        "settings_project",
+        "project",
+        "client_ip",
+        "user_agent",
+        "view_id",
+        "viewed_at",
+        urls.page_path(F.col("url"), *_rules()).alias("page_path"),
+    )
+    marked = sessions.mark_visit_bounds(views, ["project", "client_ip", "user_agent"])
+    return sessions.visit_page_flows(marked, ["settings_project"], "page_path")
+
+
 def approx_page_path_addresses(spark: SparkSession, tables: str) -> DataFrame:
     """Views and estimated distinct addresses per project and page path."""
     return (

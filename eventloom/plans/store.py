@@ -62,6 +62,11 @@ def sdk_version_counts(spark: SparkSession, tables: str) -> DataFrame:
     return reports.sdk_version_counts(_deduped(spark, tables))
 
 
+def referrer_host_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Web events and users per day, application and referrer host and kind."""
+    return reports.referrer_host_counts(_deduped(spark, tables))
+
+
 def delivery_delay_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     return reports.delivery_delay_quantiles(_deduped(spark, tables))
 
@@ -246,4 +251,19 @@ SELECT event_month, count(*) AS "rows",
   count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM event_store e2 WHERE e2.event_month = e.event_month)) AS exact_repeats
 FROM event_store e GROUP BY event_month"""
 
+_HOST = r"lower(regexp_extract({}, '^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1))"
+
+REFERRER_HOST_COUNTS_SQL = f"""{_DEDUP},
+w AS (SELECT event_date, app_id, distinct_id,
+             coalesce(json_extract_string(raw_properties, '$."$referrer"'), '') AS ref,
+             json_extract_string(raw_properties, '$."$url"') AS page
+      FROM d WHERE json_extract_string(raw_properties, '$."$url"') IS NOT NULL),
+h AS (SELECT *, {_HOST.format("ref")} AS ref_host, {_HOST.format("page")} AS page_host FROM w)
+SELECT event_date, app_id,
+  CASE WHEN trim(ref) = '' THEN 'direct'
+       WHEN ref_host <> '' AND ref_host = page_host THEN 'internal' ELSE 'external' END AS referrer_kind,
+  CASE WHEN trim(ref) = '' THEN '' ELSE ref_host END AS referrer_host,
+  count(*) AS events, count(DISTINCT distinct_id) AS users
+FROM h GROUP BY ALL"""
+
 SCAN_EVENT_DATES_SQL = f"SELECT {_COLS} FROM event_store"

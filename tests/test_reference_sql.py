@@ -17,6 +17,7 @@ CASES = {
     "first_day_users": (store.first_day_users, store.FIRST_DAY_USERS_SQL),
     "network_type_daily_share": (store.network_type_daily_share, store.NETWORK_TYPE_DAILY_SHARE_SQL),
     "sdk_version_counts": (store.sdk_version_counts, store.SDK_VERSION_COUNTS_SQL),
+    "referrer_host_counts": (store.referrer_host_counts, store.REFERRER_HOST_COUNTS_SQL),
     "delivery_delay_quantiles": (store.delivery_delay_quantiles, store.DELIVERY_DELAY_QUANTILES_SQL),
     "late_arrival_report": (store.late_arrival_report, store.LATE_ARRIVAL_REPORT_SQL),
     "duplicate_event_report": (store.duplicate_event_report, store.DUPLICATE_EVENT_REPORT_SQL),
