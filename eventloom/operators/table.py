@@ -12,8 +12,10 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     """Keep the last-arrived row of each event key; exact repeats count once.
 
     Arrival compares arrival_received_ms, then arrival_message_id, then
-    arrival_event_pos (nulls lowest).  A hash aggregate keeps the winning row
-    per key, so copies that meet in one task are combined before the shuffle.
+    arrival_event_pos (nulls lowest).  One aggregate keeps the winning row per
+    key; its partial step combines copies that meet in one task before the
+    shuffle.  The winning row is variable-width, so Spark runs it as a
+    sort-based aggregate, which spills instead of running out of memory.
     """
     cols = rows.columns
     arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
