@@ -23,7 +23,12 @@ from pyspark.sql import functions as F
 
 from eventloom.llm.wordhash import Words, chunks, mix, signed, words_of
 
-_SPANS = "key long, id long, crc long, lo int, n int, known boolean"
+#: Rows that levels exchange.  ``span`` holds 24 bits that tell rows of one id apart, 28 for the first
+#: window's place, 10 for the number of windows and one for whether they are known to repeat.
+#: What differs between neighbouring rows stands side by side, which compresses best.
+_SPANS = "key long, span long, id long"
+_CRC, _LO, _N = 39, 11, 1
+_ALL = -1
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -38,15 +43,21 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return (values & low).astype(np.int64)
 
 
-def _ranges(words: Words, spans: pa.ListArray) -> np.ndarray:
-    """Marks the words at which a span of each text's list starts, for ``n`` words from ``lo``."""
+def _ranges(words: Words, spans: pa.ListArray, window: int) -> np.ndarray:
+    """Marks the words at which a window of each text's spans begins; ``_ALL`` stands for all its windows."""
     rows = np.repeat(np.arange(len(spans)), spans.value_lengths().fill_null(0).to_numpy(False))
-    flat = spans.flatten()
-    lo = words.first[rows] + flat.field("lo").to_numpy(False)
+    span = spans.flatten().to_numpy(False)
+    every = np.zeros(len(spans), bool)
+    every[rows[span == _ALL]] = True
+    rows, span = rows[span != _ALL], span[span != _ALL]
+    lo = words.first[rows] + (span >> _LO & (1 << 28) - 1)
     edge = np.zeros(len(words.hash) + 1, np.int64)
     np.add.at(edge, lo, 1)
-    np.add.at(edge, lo + flat.field("n").to_numpy(False), -1)
-    return np.cumsum(edge)[:-1] > 0
+    np.add.at(edge, lo + (span >> _N & (1 << 10) - 1), -1)
+    marked = np.cumsum(edge)[:-1] > 0
+    whole = words.whole(window)
+    marked[: len(whole)] |= whole & every[words.row[: len(whole)]]
+    return marked
 
 
 def _spans(batch: pa.RecordBatch, length: int, window: int) -> pa.RecordBatch | None:
@@ -54,14 +65,14 @@ def _spans(batch: pa.RecordBatch, length: int, window: int) -> pa.RecordBatch |
 
     A passage that occurs more than once in the batch is known to repeat.  Only
     its first run goes out under the passage's key; the others get a key of
-    their own, so that no passage sends more than one row per batch to a task.
+    their document, so that no passage sends more than one row per batch to a task.
     """
     words = words_of(batch.column("text"))
     if len(words.hash) < window:
         return None
     wanted = words.whole(window)
     if "spans" in batch.schema.names:
-        wanted &= _ranges(words, batch.column("spans"))[: len(wanted)]
+        wanted &= _ranges(words, batch.column("spans"), window)[: len(wanted)]
     at = np.flatnonzero(wanted)
     if not len(at):
         return None
@@ -78,21 +89,14 @@ def _spans(batch: pa.RecordBatch, length: int, window: int) -> pa.RecordBatch |
     same[1:] = k[1:] == k[:-1]
     begins = np.maximum.accumulate(np.where(same, 0, np.arange(len(k))))
     later = same & ((i != i[begins]) | (p != p[begins]) if length == window else True)
-    own = mix(mix(i.view(np.uint64)) + p.astype(np.uint64))
     known = later.copy()
     if length < window:
         known[:-1] |= same[1:]
-    return pa.record_batch(
-        [
-            signed(np.where(later, own, k)),
-            pa.array(i),
-            pa.array(batch.column("crc").to_numpy(False)[row][order]),
-            pa.array(p.astype(np.int32)),
-            pa.array(n[order].astype(np.int32)),
-            pa.array(known),
-        ],
-        names=["key", "id", "crc", "lo", "n", "known"],
-    )
+    crc = batch.column("crc").to_numpy(False)[row][order]
+    span = crc << _CRC | p << _LO | n[order] << _N | known
+    back = np.argsort(order)  # rows in the order of the texts take half the space when exchanged
+    key = np.where(later, mix(i.view(np.uint64)), k)[back]
+    return pa.record_batch([signed(key), pa.array(span[back]), pa.array(i[back])], names=["key", "span", "id"])
 
 
 def _repeated(docs: DataFrame, length: int, window: int) -> DataFrame:
@@ -104,16 +108,16 @@ def _repeated(docs: DataFrame, length: int, window: int) -> DataFrame:
                 yield out
 
     found = docs.mapInArrow(level, _SPANS)
-    group = Window.partitionBy("key")
+    group, known = Window.partitionBy("key"), F.col("span").bitwiseAND(1) == 1
     if length < window:
-        found = found.withColumn("again", F.col("known") | (F.count("*").over(group) > 1))
+        found = found.withColumn("again", known | (F.count("*").over(group) > 1))
     else:
-        place = F.struct("id", "lo")
-        found = found.withColumn("again", F.col("known") | (place > F.min(place).over(group)))
+        place = F.struct("id", F.shiftright("span", _LO).bitwiseAND((1 << 28) - 1).alias("lo"))
+        found = found.withColumn("again", known | (place > F.min(place).over(group)))
     return (
         found.where("again")
-        .groupBy("id", "crc")
-        .agg(F.collect_list(F.struct("lo", "n")).alias("spans"))
+        .groupBy("id", F.shiftright("span", _CRC).alias("crc"))
+        .agg(F.collect_list("span").alias("spans"))
     )
 
 
@@ -121,7 +125,7 @@ def _cut(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """Takes the words that repeated windows cover out of the texts."""
     texts, kept, removed = batch.column("text"), [], []
     words = words_of(texts)
-    starts = _ranges(words, batch.column("spans")).astype(np.int64)
+    starts = _ranges(words, batch.column("spans"), window).astype(np.int64)
     covered = np.cumsum(starts)
     covered[window:] -= np.cumsum(starts)[:-window]
     gone = covered > 0
@@ -166,8 +170,10 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
     ``doc_id`` don't precede one another at the same place, so exact repeats of
     a row get the same result; a null ``doc_id`` precedes all others.
 
-    Windows are compared by 64-bit hashes.
+    Windows have at most 1000 words and are compared by 64-bit hashes.
     """
+    if window > 1000:
+        raise ValueError("a window has at most 1000 words")
     lengths = [window]
     while lengths[0] >= 2 * shortest:
         lengths.insert(0, lengths[0] // 2)
@@ -175,12 +181,17 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
     names = [f"c{i}" for i in range(len(docs.columns))]  # other columns may have any name
     place = docs.columns.index("text")
     plain = docs.select(*row_key(), *[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)])
-    plain = plain.withColumnRenamed(names[place], "text")
+    plain = plain.withColumn("crc", F.col("crc").bitwiseAND((1 << 24) - 1)).withColumnRenamed(names[place], "text")
     names[place] = "text"
+    # all windows of a copy start earlier, in the first document with its text
+    same = plain.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("same"), "id", "crc")
+    first = same.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = same.join(first, "same").where("id > first").select("id", "crc").distinct()
     left = None
-    for length in lengths:
-        texts = plain.select("id", "crc", "text") if left is None else plain.join(left, ["id", "crc"])
-        left = _repeated(texts.select("id", "crc", "text", *([] if left is None else ["spans"])), length, window)
+    for length in lengths:  # all columns go along, so that every level reads the same exchange of the texts
+        left = _repeated(plain if left is None else plain.join(left, ["id", "crc"]), length, window)
+        left = left.join(copies, ["id", "crc"], "left_anti")
+    left = left.unionByName(copies.withColumn("spans", F.array(F.lit(_ALL).cast("long"))))
     joined = plain.join(left, ["id", "crc"], "left").select(*names, "spans")
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in joined.schema[:-1])
 
