@@ -62,24 +62,22 @@ def _tokens(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     hashes, rows = _shingles(words, size)
     full, first = np.unique(rows, return_index=True)
     sketch = np.zeros((len(full), TOKENS), np.uint8)
-    paths = np.zeros((len(full), RUNS * DEPTH), np.uint64)
-    path = None
+    heads = np.zeros((len(full), RUNS), np.uint64)
     for i in range(TOKENS if len(full) else 0):
         factor = mix(np.array([i + 1], np.uint64)) | np.uint64(1)
         token = mix(np.minimum.reduceat(hashes * factor, first) + np.uint64(i))
         sketch[:, i] = token >> np.uint64(56)
-        if i < RUNS * DEPTH:
-            path = token if i % DEPTH == 0 else mix(path ^ token)
-            paths[:, i] = path
+        if i < RUNS:
+            heads[:, i] = token
     return pa.record_batch(
         [
             batch.column("id").take(pa.array(full)),
             batch.column("crc").take(pa.array(full)),
             signed(_texts(words)[full]),
-            pa.FixedSizeListArray.from_arrays(signed(paths.ravel()), RUNS * DEPTH).cast(pa.list_(pa.int64())),
+            pa.FixedSizeListArray.from_arrays(signed(heads.ravel()), RUNS).cast(pa.list_(pa.int64())),
             pa.array([x.tobytes() for x in sketch], pa.binary()),
         ],
-        names=["id", "crc", "words", "paths", "sketch"],
+        names=["id", "crc", "words", "heads", "sketch"],
     )
 
 
@@ -203,31 +201,33 @@ def similarity_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8) -
             yield _tokens(batch, size)
 
     found = materialize(
-        rows.mapInArrow(tokens, "id long, crc long, words long, paths array<long>, sketch binary")
+        rows.mapInArrow(tokens, "id long, crc long, words long, heads array<long>, sketch binary")
     )
     texts = materialize(
         found.groupBy("words").agg(
-            F.min(F.struct("id", "crc")).alias("row"), F.count("*").alias("copies"), F.first("paths").alias("paths"), F.first("sketch").alias("sketch")
+            F.min(F.struct("id", "crc")).alias("row"), F.count("*").alias("copies"), F.first("heads").alias("heads"), F.first("sketch").alias("sketch")
         )
     )
 
-    # follow each run's path until a bucket is small enough
-    open_ = texts.select("words", F.posexplode(F.sequence(F.lit(0), F.lit(DEPTH * (RUNS - 1)), F.lit(DEPTH))).alias("run", "at"), "paths")
-    open_ = open_.select("words", "run", F.slice("paths", F.col("at") + 1, DEPTH).alias("path"))
-    open_ = open_.withColumn("bucket", F.xxhash64("run", F.col("path")[0]))
-    for depth in range(1, DEPTH + 1):
-        large = open_.groupBy("bucket").count().where(F.col("count") > SPLIT)
-        open_ = open_.join(large, "bucket", "left")
-        if depth < DEPTH:
-            deeper = F.xxhash64("run", F.lit(depth), F.col("path")[depth])
-        else:  # texts that share all tokens of the path are much alike: any split will do
-            deeper = F.xxhash64("bucket", F.pmod(F.xxhash64("words", "run"), F.ceil(F.col("count") / (20 * SPLIT))))
-        open_ = open_.withColumn("bucket", F.when(F.col("count").isNull(), F.col("bucket")).otherwise(deeper)).drop("count")
-    buckets = open_.select("bucket", "words").join(texts.select("words", "sketch"), "words")
+    # follow each run's path until a bucket is small enough; most texts are alone at once
+    def shared(rows: DataFrame) -> DataFrame:
+        return rows.join(rows.groupBy("bucket").count().where("count > 1"), "bucket")
+
+    rows_of_run = texts.select("words", F.posexplode("heads").alias("run", "head"))
+    met = shared(rows_of_run.select("words", "run", F.xxhash64("run", "head").alias("bucket")))
+    met = materialize(met.join(texts.select("words", "sketch"), "words"))
+    buckets, large = met.where(F.col("count") <= SPLIT), met.where(F.col("count") > SPLIT)
+    for depth in range(1, DEPTH):
+        # the next token, of those that begin no run; five bytes apart, so that a path has no token twice
+        token = F.expr(f"substring(sketch, {RUNS} + 1 + (run * 7 + {5 * depth}) % {TOKENS - RUNS - 1}, 2)")
+        met = shared(large.drop("count").withColumn("bucket", F.xxhash64("bucket", token)))
+        buckets, large = buckets.unionByName(met.where(F.col("count") <= SPLIT)), met.where(F.col("count") > SPLIT)
+    # texts that share a whole path are much alike, and any split will do
+    part = F.pmod(F.xxhash64("words", "run"), F.ceil(F.col("count") / (20 * SPLIT)))
+    buckets = buckets.unionByName(large.withColumn("bucket", F.xxhash64("bucket", part)))
     noise = 4 * (threshold * (1 - threshold) / TOKENS) ** 0.5
-    edges = (
-        buckets.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_alike(threshold - noise), "a long, b long")
-    )
+    buckets = buckets.select("bucket", "words", "sketch").repartition("bucket").sortWithinPartitions("bucket")
+    edges = materialize(buckets.mapInArrow(_alike(threshold - noise), "a long, b long").distinct())
     groups = materialize(components(edges))
 
     # compare the texts of each group exactly, in blocks
