@@ -49,7 +49,8 @@ _LONG = (
     " WHEN " + _KIND + " = 'STRING' THEN coalesce("
     "CASE WHEN trim(try_variant_get({v}, '$', 'string')) RLIKE '^[+-]?[0-9]+$'"
     " THEN try_cast(trim(try_variant_get({v}, '$', 'string')) AS BIGINT) END,"
-    " try_cast(try_cast(trim(try_variant_get({v}, '$', 'string')) AS DOUBLE) AS BIGINT), 0L)"
+    "CASE WHEN trim(try_variant_get({v}, '$', 'string')) RLIKE '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+    " THEN try_cast(try_cast(trim(try_variant_get({v}, '$', 'string')) AS DOUBLE) AS BIGINT) END, 0L)"
     " ELSE 0L END"
 )
 

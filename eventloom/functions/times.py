@@ -20,8 +20,8 @@ def millis_to_timestamp(ms: Column) -> Column:
 
 
 def local_date_of_millis(ms: Column, tz: str) -> Column:
-    """Calendar date of an epoch-millisecond instant in time zone tz."""
-    utc_wall = F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
+    """Calendar date of an epoch-millisecond instant in time zone tz; null beyond the range of timestamps."""
+    utc_wall = F.when(ms.between(-_MAX_MS, _MAX_MS), F.timestamp_add("MILLISECOND", ms, _epoch_ntz()))
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall))
 
 

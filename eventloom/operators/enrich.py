@@ -1,9 +1,9 @@
 """Lookups against dimension tables: settings, geolocation, region names,
 user-agent rules.
 
-Dimensions are joined, never looked up row by row in Python.  A dimension is
-broadcast only after its row count is checked against a bound; beyond that
-Spark shuffles both sides on the join key (AQE splits skewed keys).
+Dimensions are joined, never looked up row by row in Python.  Spark broadcasts
+a dimension if its measured size allows, and otherwise shuffles both sides on
+the join key (AQE splits skewed keys).
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,19 +14,6 @@ from ..functions.addresses import parse_address
 from ..functions.jsonvalues import blank
 from .settings import RULE_COLUMNS, compiles, with_rule_ranges
 
-# Largest dimension (in rows) broadcast to every task.
-BROADCAST_ROWS = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    if df.isStreaming:
-        return df
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 # ------------------------------------------------------------- settings
 
 
@@ -40,8 +27,8 @@ def attach_settings(
     """
     settings = materialize(with_rule_ranges(settings))
     rules = F.struct(*RULE_COLUMNS, "excluded_ranges")
-    own = small_side(settings.select(F.col("project").alias("_sp"), rules.alias("_own")))
-    dflt = small_side(
+    own = (settings.select(F.col("project").alias("_sp"), rules.alias("_own")))
+    dflt = (
         settings.where(F.col("project") == F.lit(default_project)).select(
             F.col("project").alias("_dp"), rules.alias("_dflt")
         )
@@ -131,7 +118,7 @@ def geolocate(df: DataFrame, ranges: DataFrame, ip_col: str = "client_ip") -> Da
     )
 
     def level(name: str, key: str, tag: str) -> DataFrame:
-        return small_side(
+        return (
             buckets.where(F.col("level") == name).select(
                 F.col("family").alias(f"{tag}_fam"),
                 F.col("bucket").alias(f"{tag}_b"),
@@ -176,7 +163,7 @@ def normalize_regions(df: DataFrame, overrides: DataFrame) -> DataFrame:
         return F.when(low == F.lit("-"), F.lit("")).otherwise(low)
 
     base = df.withColumns({c: norm(c) for c in ("country", "province", "city")})
-    ov = small_side(
+    ov = (
         overrides.select(
             F.lower(F.col("code")).alias("_code"),
             F.col("country").alias("_oc"),
@@ -196,7 +183,7 @@ def normalize_regions(df: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def translate_regions(df: DataFrame, names: DataFrame) -> DataFrame:
     """Localise country, province and city by their untranslated keys."""
-    n = small_side(names.select("key", "name"))
+    n = (names.select("key", "name"))
     k_country = F.col("country")
     k_province = F.concat_ws("_", "country", "province")
     k_city = F.concat_ws("_", "country", "province", "city")
@@ -232,7 +219,7 @@ def cached_regions(
     ip_col: str = "client_ip",
 ) -> DataFrame:
     """Regions from the address cache when the address is in it, else resolved."""
-    c = small_side(
+    c = (
         cache.select(
             F.col("client_ip").alias("_cip"),
             F.struct("country", "province", "city").alias("_cached"),

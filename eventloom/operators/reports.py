@@ -336,10 +336,12 @@ _KIND = (
 
 def property_key_inventory(rows: DataFrame) -> DataFrame:
     """Top-level property keys by JSON value type, counted in rows."""
-    props = rows.select(F.from_json(F.col("raw_properties"), "variant").alias("v"))
-    entries = props.select(
-        F.explode(F.try_variant_get(F.col("v"), "$", "map<string,variant>")).alias("property_key", "value")
+    props = rows.select(F.map_entries(F.from_json("raw_properties", "map<string,variant>")).alias("all"))
+    # of a repeated key the last value counts
+    last = F.filter(
+        "all", lambda e, i: ~F.exists(F.slice("all", i + 2, F.size("all")), lambda later: later["key"] == e["key"])
     )
+    entries = props.select(F.inline(last)).withColumnRenamed("key", "property_key")
     typed = entries.select(
         "property_key", F.schema_of_variant(F.col("value")).alias("k")
     ).select("property_key", F.expr(_KIND).alias("value_type"))

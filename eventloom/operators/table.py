@@ -24,6 +24,18 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DEDUP_KEY).agg(winner).select("_w.*").select(*cols)
 
 
+def latest_values(rows: DataFrame) -> DataFrame:
+    """The rows that ``deduplicate`` keeps, for reports that need few of their columns.
+
+    Every column is an aggregate of its own, so Spark reads and shuffles only
+    those that the report uses.  All follow the same order and keep the values
+    of the same row.
+    """
+    arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+    values = [F.max_by(c, arrival).alias(c) for c in rows.columns if c not in DEDUP_KEY]
+    return rows.groupBy(*DEDUP_KEY).agg(*values).select(*rows.columns)
+
+
 def retained(event_date, as_of: dt.date, months: int = 12):
     """True while event_date plus ``months`` calendar months is after as_of."""
     return F.add_months(event_date, months) > F.lit(as_of)

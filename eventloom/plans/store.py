@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from .. import catalog
 from ..operators import reports
-from ..operators.table import date_range, deduplicate, expire
+from ..operators.table import date_range, deduplicate, expire, latest_values
 from ..schemas import EVENT_TABLE_COLUMNS
 from ..sources import event_table
 
@@ -17,12 +17,12 @@ def _store(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _deduped(spark: SparkSession, tables: str) -> DataFrame:
-    return deduplicate(_store(spark, tables))
+    return latest_values(_store(spark, tables))
 
 
 def deduplicate_events(spark: SparkSession, tables: str) -> DataFrame:
     """The stored table with one row per event key, the last arrival winning."""
-    return _deduped(spark, tables)
+    return deduplicate(_store(spark, tables))
 
 
 def duplicate_event_report(spark: SparkSession, tables: str) -> DataFrame:

@@ -195,9 +195,9 @@ def ingest_counters(spark: SparkSession, tables: str) -> DataFrame:
 
 def daily_event_users(spark: SparkSession, tables: str) -> DataFrame:
     """Deduplicated events and distinct users per local day and event name."""
-    from ..operators.table import deduplicate
+    from ..operators.table import latest_values
 
-    return daily_users(deduplicate(ingest_topic_messages(spark, tables)))
+    return daily_users(latest_values(ingest_topic_messages(spark, tables)))
 
 
 def stale_cause(max_delay_ms: int = 60000):
