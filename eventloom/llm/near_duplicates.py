@@ -36,7 +36,7 @@ SPLIT = 1000
 #: Texts that are compared with one another in one task at most.
 BLOCK = 1024
 #: Shingles that are compared at once.
-WIDTH = 1 << 14
+WIDTH = 1 << 12
 
 
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
