@@ -1,9 +1,12 @@
 """The event table on storage: Parquet partitioned by event_month.
 
 Appends are sorted within each month by the deduplication key.  Rewrites
-(compaction, expiry, nightly upkeep) stage the new data of a month in a
-separate folder first and swap it in only once the whole write succeeded, so
-a failed job leaves every month either old or new, never half-written.
+(compaction, expiry, nightly upkeep) replace only the files that they read, so
+events appended meanwhile stay.  They stage their rows under ``_rewrites``
+first; one that stops before that is complete changes nothing, and one that
+stops later is finished by the next.  Replaced files move to ``_replaced``,
+which readers skip and the storage's lifecycle rules purge.  One rewrite of a
+table runs at a time.
 """
 
 import datetime as dt
@@ -42,6 +45,10 @@ def scan_events(
 
 # -------------------------------------------------------------- file moves
 
+# Names of rewritten files begin with one of these and the rewrite's id: with
+# the first if the rewrite left one row per key.
+_COMPACT, _TRIMMED = "compact-", "trimmed-"
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -49,83 +56,95 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jvm
 
 
-def _months_on_disk(spark: SparkSession, path: str) -> list[int]:
+def _month_files(spark: SparkSession, path: str) -> dict[int, list[str]]:
+    """Names of the data files of each month that has any."""
     fs, jvm = _fs(spark, path)
     root = jvm.org.apache.hadoop.fs.Path(path)
-    if not fs.exists(root):
-        return []
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("event_month="):
-            out.append(int(name.split("=", 1)[1]))
-    return sorted(out)
-
-
-def _swap_months(spark: SparkSession, path: str, staged: str, run: str, months: Iterable[int]) -> str:
-    """Replace each month folder by its staged copy; months with no staged
-    copy leave the table.
-
-    Replaced month folders are moved, not deleted, to ``_replaced/<run>``
-    beside the months (hidden from readers, which skip ``_`` folders), so a
-    rewrite never destroys table data it did not write itself; purging that
-    folder is left to the storage's own lifecycle rules.  Returns it.
+    out = {}
+    for month in fs.listStatus(root) if fs.exists(root) else []:
+        name = month.getPath().getName()
+        if month.isDirectory() and name.startswith("event_month=") and name[12:].isdigit():
+            files = [f.getPath().getName() for f in fs.listStatus(month.getPath())]
+            if files := sorted(f for f in files if f[0] not in "._"):
+                out[int(name.split("=", 1)[1])] = files
+    return dict(sorted(out.items()))
+
+
+def _finish(spark: SparkSession, path: str, run: str) -> None:
+    """Install what a planned rewrite staged, then move aside what it read.
+
+    Each step may have been done before.  New files come first, so a reader
+    may meet an event twice, which deduplication settles, but never misses it.
     """
     fs, jvm = _fs(spark, path)
     Path = jvm.org.apache.hadoop.fs.Path
-    replaced = f"{path.rstrip('/')}/_replaced/{run}"
-    for m in months:
-        live = Path(f"{path}/event_month={m}")
-        new = Path(f"{staged}/event_month={m}")
-        old = Path(f"{replaced}/event_month={m}")
-        if fs.exists(live):
-            fs.mkdirs(old.getParent())
-            if not fs.rename(live, old):
-                raise RuntimeError(f"could not move aside month {m}")
-        if fs.exists(new):
-            if not fs.rename(new, live):
-                raise RuntimeError(f"could not install month {m}")
-    # The staging folder was created by this run; only its empty shell is left.
-    fs.delete(Path(staged), True)
-    return replaced
-
-
-def _rewrite(spark: SparkSession, path: str, months: list[int], transform) -> None:
-    if not months:
+    root = path.rstrip("/")
+    plan = f"{root}/_rewrites/{run}"
+    old = [r.value for r in spark.read.text(f"{plan}/files").collect()]
+
+    def move(source, target) -> None:
+        fs.mkdirs(target.getParent())
+        if not fs.rename(source, target):
+            raise RuntimeError(f"could not move {source} to {target}")
+
+    for month in fs.listStatus(Path(f"{plan}/rows")):
+        if month.isDirectory():
+            name = month.getPath().getName()
+            for f in fs.listStatus(month.getPath()):
+                move(f.getPath(), Path(f"{root}/{name}/{run}-{f.getPath().getName()}"))
+    for name in old:
+        if fs.exists(Path(f"{root}/{name}")):
+            move(Path(f"{root}/{name}"), Path(f"{root}/_replaced/{run}/{name}"))
+    move(Path(plan), Path(f"{root}/_replaced/{run}/_plan"))
+
+
+def recover(spark: SparkSession, path: str) -> None:
+    """Finish rewrites that stopped after all their rows were staged."""
+    fs, jvm = _fs(spark, path)
+    plans = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_rewrites")
+    for plan in fs.listStatus(plans) if fs.exists(plans) else []:
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(plan.getPath(), "files/_SUCCESS")):
+            _finish(spark, path, plan.getPath().getName())
+
+
+def _rewrite(spark: SparkSession, path: str, files: dict[int, list[str]], transform, prefix: str = _COMPACT) -> None:
+    """Replace the given files, and no others, by their transformed rows."""
+    if not files:
         return
-    run = uuid.uuid4().hex
-    staged = f"{path.rstrip('/')}/_staging-{run}"
-    current = read_events(spark, path).where(F.col("event_month").isin(months))
-    out = transform(current)
+    run = prefix + uuid.uuid4().hex
+    root = path.rstrip("/")
+    plan = f"{root}/_rewrites/{run}"
+    names = [f"event_month={month}/{name}" for month, found in files.items() for name in found]
+    current = spark.read.schema(EVENT_TABLE).option("basePath", root).parquet(*[f"{root}/{n}" for n in names])
     (
-        out.select(*EVENT_TABLE_COLUMNS)
+        transform(current.select(*EVENT_TABLE_COLUMNS))
+        .select(*EVENT_TABLE_COLUMNS)
+        .hint("rebalance", F.col("event_month"))
         .sortWithinPartitions("event_month", *DEDUP_KEY)
-        .write.mode("errorifexists")
-        .partitionBy("event_month")
-        .parquet(staged)
+        .write.partitionBy("event_month")
+        .parquet(f"{plan}/rows")
     )
-    _swap_months(spark, path, staged, run, months)
+    # Once this list is complete the rewrite counts as decided.
+    spark.createDataFrame([(n,) for n in names], "value string").coalesce(1).write.text(f"{plan}/files")
+    _finish(spark, path, run)
+
+
+def _compacted(names: list[str]) -> bool:
+    """Whether all files of a month come from one rewrite, so no key repeats."""
+    return len({n[: len(_COMPACT) + 32] for n in names}) == 1 and names[0].startswith(_COMPACT)
 
 
 def compact_months(spark: SparkSession, path: str, months: Iterable[int] | None = None) -> None:
     """Deduplicate chosen months (all when None) across appends, sorted by key.
 
     The key includes event_date, so a key never spans two months and each
-    month is compacted on its own.  Rerunning changes nothing.
+    month is compacted on its own.  Months without new files are skipped.
     """
-    chosen = sorted(set(months)) if months is not None else _months_on_disk(spark, path)
-    chosen = [m for m in chosen if m in set(_months_on_disk(spark, path))]
-    _rewrite(spark, path, chosen, deduplicate)
-
-
-def _months_touched_by_expiry(spark: SparkSession, path: str, as_of: dt.date, months: int) -> list[int]:
-    # A month can hold expired rows only if its first day is expired.
-    out = []
-    for m in _months_on_disk(spark, path):
-        first = dt.date(m // 100, m % 100, 1)
-        if not _kept(first, as_of, months):
-            out.append(m)
-    return out
+    recover(spark, path)
+    chosen = None if months is None else set(months)
+    files = _month_files(spark, path)
+    due = {m: f for m, f in files.items() if (chosen is None or m in chosen) and not _compacted(f)}
+    _rewrite(spark, path, due, deduplicate)
 
 
 def _kept(d: dt.date, as_of: dt.date, months: int) -> bool:
@@ -138,21 +157,24 @@ def _kept(d: dt.date, as_of: dt.date, months: int) -> bool:
     return dt.date(y, mo, day) > as_of
 
 
+def _may_expire(month: int, as_of: dt.date, months: int) -> bool:
+    """A month can hold expired rows only if its first day is expired."""
+    return not _kept(dt.date(month // 100, month % 100, 1), as_of, months)
+
+
 def expire_months(spark: SparkSession, path: str, as_of: dt.date, months: int = 12) -> None:
-    """Remove rows past retention on as_of; months left empty are deleted."""
-    touched = _months_touched_by_expiry(spark, path, as_of, months)
-    _rewrite(spark, path, touched, lambda df: df.where(retained(F.col("event_date"), as_of, months)))
+    """Remove rows past retention on as_of; a month without any left has no files."""
+    recover(spark, path)
+    due = {m: f for m, f in _month_files(spark, path).items() if _may_expire(m, as_of, months)}
+    _rewrite(spark, path, due, lambda df: df.where(retained(F.col("event_date"), as_of, months)), _TRIMMED)
 
 
 def upkeep(spark: SparkSession, path: str, as_of: dt.date, months: int = 12) -> None:
-    """Nightly upkeep: every month deduplicated and expired in one rewrite."""
-    every = _months_on_disk(spark, path)
-    _rewrite(
-        spark,
-        path,
-        every,
-        lambda df: deduplicate(df.where(retained(F.col("event_date"), as_of, months))),
-    )
+    """Nightly upkeep: months with new files or expired rows, deduplicated and expired in one rewrite."""
+    recover(spark, path)
+    files = _month_files(spark, path)
+    due = {m: f for m, f in files.items() if _may_expire(m, as_of, months) or not _compacted(f)}
+    _rewrite(spark, path, due, lambda df: deduplicate(df.where(retained(F.col("event_date"), as_of, months))))
 
 
 # ----------------------------------------------------- per-batch appends

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from eventloom.operators.table import deduplicate
@@ -16,7 +17,11 @@ def _rows(spark):
 
 
 def _months(path):
-    return sorted(n for n in os.listdir(path) if n.startswith("event_month="))
+    return sorted(n for n in os.listdir(path) if n.startswith("event_month=") and _files(path, n))
+
+
+def _files(path, month):
+    return sorted(n for n in os.listdir(os.path.join(path, month)) if n.endswith(".parquet"))
 
 
 def test_replayed_batch_is_stored_once(spark, tmp_path):
@@ -71,3 +76,54 @@ def test_expiry_drops_whole_months_and_keeps_the_rest(spark, tmp_path):
     assert all(m >= "event_month=202509" for m in after)
     event_table.expire_months(spark, path, as_of)
     assert _months(path) == after
+
+
+def test_events_appended_during_a_rewrite_stay(spark, tmp_path, monkeypatch):
+    rows = _rows(spark)
+    path = str(tmp_path / "events")
+    event_table.write_events(rows, path)
+    late = rows.limit(3).withColumn("_track_id", F.lit(-7).cast("long"))
+
+    def append_meanwhile(df):
+        event_table.append_batch(spark, late, path, 7)
+        return deduplicate(df)
+
+    monkeypatch.setattr(event_table, "deduplicate", append_meanwhile)
+    event_table.compact_months(spark, path)
+    stored = event_table.read_events(spark, path)
+    assert stored.where("_track_id = -7").count() == 3
+    assert stored.count() == deduplicate(rows).count() + 3
+
+
+def test_next_run_finishes_a_rewrite_that_stopped_halfway(spark, tmp_path, monkeypatch):
+    rows = _rows(spark)
+    path = str(tmp_path / "events")
+    event_table.write_events(rows, path)
+    event_table.write_events(rows, path)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(event_table, "_finish", stop)
+        with pytest.raises(RuntimeError, match="stopped"):
+            event_table.compact_months(spark, path)
+    assert event_table.read_events(spark, path).count() == 2 * rows.count()
+    event_table.recover(spark, path)
+    once = spark_rows(deduplicate(rows).select(*event_table.EVENT_TABLE_COLUMNS))
+    assert spark_rows(event_table.read_events(spark, path)) == once
+
+
+def test_upkeep_skips_months_without_new_files(spark, tmp_path):
+    rows = _rows(spark)
+    path = str(tmp_path / "events")
+    event_table.write_events(rows, path)
+    as_of = rows.agg(F.min("event_date")).first()[0]  # nothing has expired yet
+    event_table.upkeep(spark, path, as_of)
+    before = {m: _files(path, m) for m in _months(path)}
+    touched = max(before)
+    new = rows.where(F.col("event_month") == int(touched.split("=")[1])).limit(1)
+    event_table.write_events(new, path)
+    event_table.upkeep(spark, path, as_of)
+    after = {m: _files(path, m) for m in _months(path)}
+    assert {m for m in before if before[m] != after[m]} == {touched}
