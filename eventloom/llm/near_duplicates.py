@@ -63,21 +63,25 @@ def _tokens(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
     full, first = np.unique(rows, return_index=True)
     sketch = np.zeros((len(full), TOKENS), np.uint8)
     heads = np.zeros((len(full), RUNS), np.uint64)
+    paths = np.zeros((len(full), RUNS, DEPTH - 1), np.uint16)
     for i in range(TOKENS if len(full) else 0):
         factor = mix(np.array([i + 1], np.uint64)) | np.uint64(1)
         token = mix(np.minimum.reduceat(hashes * factor, first) + np.uint64(i))
         sketch[:, i] = token >> np.uint64(56)
         if i < RUNS:
             heads[:, i] = token
+        elif i < RUNS * DEPTH:
+            paths[:, i % RUNS, i // RUNS - 1] = token >> np.uint64(48)
     return pa.record_batch(
         [
             batch.column("id").take(pa.array(full)),
             batch.column("crc").take(pa.array(full)),
             signed(_texts(words)[full]),
             pa.FixedSizeListArray.from_arrays(signed(heads.ravel()), RUNS).cast(pa.list_(pa.int64())),
+            pa.array([x.tobytes() for x in paths], pa.binary()),
             pa.array([x.tobytes() for x in sketch], pa.binary()),
         ],
-        names=["id", "crc", "words", "heads", "sketch"],
+        names=["id", "crc", "words", "heads", "paths", "sketch"],
     )
 
 
@@ -201,11 +205,11 @@ def similarity_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8) -
             yield _tokens(batch, size)
 
     found = materialize(
-        rows.mapInArrow(tokens, "id long, crc long, words long, heads array<long>, sketch binary")
+        rows.mapInArrow(tokens, "id long, crc long, words long, heads array<long>, paths binary, sketch binary")
     )
     texts = materialize(
         found.groupBy("words").agg(
-            F.min(F.struct("id", "crc")).alias("row"), F.count("*").alias("copies"), F.first("heads").alias("heads"), F.first("sketch").alias("sketch")
+            F.min(F.struct("id", "crc")).alias("row"), F.count("*").alias("copies"), *[F.first(c).alias(c) for c in ("heads", "paths", "sketch")]
         )
     )
 
@@ -215,11 +219,12 @@ def similarity_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8) -
 
     rows_of_run = texts.select("words", F.posexplode("heads").alias("run", "head"))
     met = shared(rows_of_run.select("words", "run", F.xxhash64("run", "head").alias("bucket")))
-    met = materialize(met.join(texts.select("words", "sketch"), "words"))
+    # the rest of a run's path: two bytes of each token, and no token that another run uses
+    path = F.expr(f"substring(paths, 1 + run * {2 * (DEPTH - 1)}, {2 * (DEPTH - 1)})")
+    met = materialize(met.join(texts.select("words", "paths", "sketch"), "words").withColumn("path", path).drop("paths"))
     buckets, large = met.where(F.col("count") <= SPLIT), met.where(F.col("count") > SPLIT)
     for depth in range(1, DEPTH):
-        # the next token, of those that begin no run; five bytes apart, so that a path has no token twice
-        token = F.expr(f"substring(sketch, {RUNS} + 1 + (run * 7 + {5 * depth}) % {TOKENS - RUNS - 1}, 2)")
+        token = F.expr(f"substring(path, {2 * depth - 1}, 2)")
         met = shared(large.drop("count").withColumn("bucket", F.xxhash64("bucket", token)))
         buckets, large = buckets.unionByName(met.where(F.col("count") <= SPLIT)), met.where(F.col("count") > SPLIT)
     # texts that share a whole path are much alike, and any split will do

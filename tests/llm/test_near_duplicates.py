@@ -57,6 +57,17 @@ def test_matches_brute_force(spark, monkeypatch, split, block):
     assert sorted((tuple(r) for r in got), key=repr) == brute_force(rows)
 
 
+def test_pairs_at_the_threshold_outlast_three_splits(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SPLIT", 1)  # even a bucket of two texts is split as often as can be
+    rows = []
+    for i in range(500):
+        text = [f"{i}-{k}" for k in range(94)]
+        other = [f"other-{w}" if k in (30, 60) else w for k, w in enumerate(text)]  # 80 of 100 shingles in common
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(other))]
+    got = near_duplicate_classes(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sum(r.n_links for r in got) >= 0.98 * len(rows)
+
+
 def test_one_of_each_class_stays(spark):
     rows = [(7, "same text here", 1), (3, "same text here", 2), (3, "same text here", 2), (5, "other words", 3), (6, None, 4), (8, "", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, root int")
