@@ -190,6 +190,14 @@ def _links(size: int, threshold: float):
     return run
 
 
+def _in_parts(rows: DataFrame, most: int) -> DataFrame:
+    """Buckets of about ``most`` texts, in which any two texts of a larger bucket meet: each two of its parts are one."""
+    parts = F.when(F.col("count") > most, F.ceil(F.col("count") * 2 / most)).otherwise(1).cast("int")
+    rows = rows.withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("words"), "parts").cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).where("parts = 1 or other <> part")
+    return rows.withColumn("bucket", F.xxhash64("bucket", F.least("part", "other"), F.greatest("part", "other"))).drop("parts", "part", "other")
+
+
 def similarity_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8) -> DataFrame:
     """For each row of ``docs`` that has words: its class and its number of links.
 
@@ -227,9 +235,7 @@ def similarity_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8) -
         token = F.expr(f"substring(path, {2 * depth - 1}, 2)")
         met = shared(large.drop("count").withColumn("bucket", F.xxhash64("bucket", token)))
         buckets, large = buckets.unionByName(met.where(F.col("count") <= SPLIT)), met.where(F.col("count") > SPLIT)
-    # texts that share a whole path are much alike, and any split will do
-    part = F.pmod(F.xxhash64("words", "run"), F.ceil(F.col("count") / (20 * SPLIT)))
-    buckets = buckets.unionByName(large.withColumn("bucket", F.xxhash64("bucket", part)))
+    buckets = buckets.unionByName(_in_parts(large, 20 * SPLIT))
     noise = 4 * (threshold * (1 - threshold) / TOKENS) ** 0.5
     buckets = buckets.select("bucket", "words", "sketch").repartition("bucket").sortWithinPartitions("bucket")
     edges = materialize(buckets.mapInArrow(_alike(threshold - noise), "a long, b long").distinct())

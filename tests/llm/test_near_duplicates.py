@@ -68,6 +68,16 @@ def test_pairs_at_the_threshold_outlast_three_splits(spark, monkeypatch):
     assert sum(r.n_links for r in got) >= 0.98 * len(rows)
 
 
+def test_all_texts_of_a_very_large_bucket_meet(spark):
+    rows = [(1, i, 100) for i in range(100)] + [(2, i, 15) for i in range(15)]
+    parts = near_duplicates._in_parts(spark.createDataFrame(rows, "bucket long, words long, count long"), 20)
+    met = {}
+    for r in parts.collect():
+        met.setdefault(r.bucket, []).append((r["count"], r.words))
+    pairs = {(a, b) for texts in met.values() for a in texts for b in texts}
+    assert len(pairs) == 100 * 100 + 15 * 15 and max(map(len, met.values())) < 50
+
+
 def test_one_of_each_class_stays(spark):
     rows = [(7, "same text here", 1), (3, "same text here", 2), (3, "same text here", 2), (5, "other words", 3), (6, None, 4), (8, "", 5)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, root int")
