@@ -3,8 +3,9 @@
 Neighbours of neighbours are likely neighbours.  Every vector starts with a few
 from blocks of vectors that lie together along random directions; then, round
 by round, the neighbours of each vector are compared with one another, and each
-keeps the best it has met.  A query walks the graph: from the best of some
-fixed entry points it goes on to the neighbours of the best vectors so far.
+keeps the best it has met, until few of them change.  A query walks the graph:
+from the best of some fixed entry points it goes on to the neighbours of the
+best vectors so far, until it has followed all that it keeps.
 
 The graph works on vectors of one byte per component; what a search returns is
 measured on the original ones.  Equal vectors share one place in the graph.
@@ -27,14 +28,14 @@ from eventloom.llm.near_duplicates import _bounds, _groups
 DEGREE = 32
 #: Random orders to begin with, and vectors compared at a time in each.
 ORDERS, BLOCK = 6, 128
-#: Rounds of comparing neighbours of neighbours.
-ROUNDS = 5
+#: The graph is done when a round changes no more than this share of all neighbours.
+CHANGED = 0.001
 #: New neighbours for a vector from each comparison, at most.
 FOUND = 5
 #: Vectors at which a search may begin, at most.
 ENTRIES = 1000
-#: Best vectors that a search keeps, how many of them it follows each time, and how often.
-KEPT, FOLLOWED, STEPS = 200, 36, 4
+#: Best vectors that a search keeps, and how many of them it follows at a time.
+KEPT, FOLLOWED = 200, 36
 
 
 @dataclass
@@ -144,13 +145,18 @@ def build_index(vectors: DataFrame) -> Index:
     ordered = places.mapInArrow(_orders, "way long, key double, node long, code binary")
     pairs = ordered.repartitionByRange("way", "key", "node").sortWithinPartitions("way", "key", "node").mapInArrow(_first, _PAIR)
     known = materialize(_best(pairs.groupBy("node", "to").agg(F.max("near").alias("near")), "node", DEGREE))
-    for _ in range(ROUNDS):
+    size = places.count()
+    while True:
         least = known.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("near")).otherwise(F.lit(-1.5)).cast("float").alias("least"))
         around = known.select(F.col("node").alias("centre"), F.col("to").alias("node")).union(known.select(F.col("to").alias("centre"), "node")).distinct()
         around = around.join(places.join(least, "node"), "node").select("centre", "node", "least", "code")
         found = around.repartition("centre").sortWithinPartitions("centre", "node").mapInArrow(_descend, _PAIR)
-        merged = known.unionByName(found).groupBy("node", "to").agg(F.max("near").alias("near"))
-        known = materialize(_best(merged, "node", DEGREE))
+        both = known.select("node", "to", "near", F.lit(False).alias("new")).unionByName(found.withColumn("new", F.lit(True)))
+        merged = both.groupBy("node", "to").agg(F.max("near").alias("near"), F.min("new").alias("new"))
+        best = materialize(_best(merged, "node", DEGREE))
+        known = best.drop("new")
+        if best.where("new").count() <= CHANGED * DEGREE * size:
+            break
     return Index(places, known.select("node", "to"), members)
 
 
@@ -191,7 +197,7 @@ def search(index: Index, queries: DataFrame, count: int = 5) -> DataFrame:
     place = codes.join(index.places.select("node"), "node").select("query_id", F.col("node").alias("to"), F.lit(1.0).cast("float").alias("near"))
     beam = codes.mapInArrow(enter, "query_id long, to long, near float").unionByName(place).dropDuplicates(["query_id", "to"])
     beam = materialize(beam.withColumn("followed", F.lit(False)))
-    for _ in range(STEPS):
+    while not beam.where("not followed").isEmpty():
         order = Window.partitionBy("query_id", "followed").orderBy(F.desc("near"), "to")
         beam = beam.withColumn("now", ~F.col("followed") & (F.row_number().over(order) <= FOLLOWED))
         ahead = beam.where("now").select("query_id", F.col("to").alias("node")).join(index.graph, "node").select("query_id", "to").distinct()

@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from eventloom.llm import language_model, quality, toxicity
+from eventloom.llm import language_model, neighbours, quality, toxicity
 from eventloom.llm.labelled import labelled_texts
 from eventloom.llm.neighbours import build_index, search
 
@@ -73,3 +73,14 @@ def test_search_finds_what_brute_force_finds(spark):
         right += len({r.vec_id for r in own} & set(np.lexsort((np.arange(600), -near))[:5].tolist()))
         assert [r.rank for r in own] == [1, 2, 3, 4, 5] and np.allclose([r.score for r in own], [near[r.vec_id] for r in own])
     assert right >= 0.9 * 60 and {r.query_id for r in got} == set(range(0, 600, 50))
+
+
+def test_search_goes_on_until_it_arrives(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "ENTRIES", 1)
+    monkeypatch.setattr(neighbours, "KEPT", 20)
+    # along a ring, each vector's neighbours lead only a little further
+    ring = lambda at: [f(k * at) for k in (2 * np.pi / 300,) for f in (np.cos, np.sin)]
+    index = build_index(spark.createDataFrame([(i, [float(x) for x in ring(i)]) for i in range(300)], "vec_id long, embedding array<double>"))
+    queries = [(1000 + i, [float(x) for x in ring(i + 0.2)]) for i in range(0, 300, 20)]
+    got = search(index, spark.createDataFrame(queries, "vec_id long, embedding array<double>"), 1).collect()
+    assert {r.query_id: r.vec_id for r in got} == {1000 + i: i for i in range(0, 300, 20)}
