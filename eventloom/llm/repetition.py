@@ -99,11 +99,13 @@ def _stretches(row, letter, times) -> tuple[np.ndarray, np.ndarray]:
         if keep.all():
             break
         at = at[keep]
+    if not len(at):
+        return at, at
     end = at[new] + size
     begin = np.maximum(at[new] - size // (times - 1), np.searchsorted(row, row[at[new]]))
     order = np.argsort(begin, kind="stable")
     begin, end = begin[order], np.maximum.accumulate(end[order])
-    apart = np.concatenate([[True], begin[1:] >= end[:-1]])[: len(begin)]
+    apart = np.concatenate([[True], begin[1:] >= end[:-1]])
     last = np.append(np.flatnonzero(apart)[1:], len(begin)) - 1
     return begin[apart], end[last]
 

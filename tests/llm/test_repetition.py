@@ -63,5 +63,7 @@ def test_runs_match_brute_force(spark):
             assert r.collapsed == collapsed
 
 
-def test_no_rows(spark):
+def test_no_runs(spark):
     assert find_runs(spark.createDataFrame([], "text string")).collect() == []
+    row = find_runs(spark.createDataFrame([("all words differ",)], "text string")).first()
+    assert (row.runs, row.collapsed) == ([], "all words differ")
