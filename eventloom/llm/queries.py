@@ -3,6 +3,7 @@
 from eventloom.catalog import table
 from eventloom.llm.decontamination import contamination_report
 from eventloom.llm.language_model import text_probabilities
+from eventloom.llm.maintext import page_texts
 from eventloom.llm.near_duplicates import near_duplicate_classes
 from eventloom.llm.neighbours import nearest_vectors
 from eventloom.llm.packing import packed_sequences
@@ -17,6 +18,7 @@ __all__ = [
     "near_duplicates",
     "nearest_vectors",
     "packed_sequences",
+    "page_texts",
     "quality_scores",
     "repeated_spans",
     "text_probabilities",
