@@ -109,3 +109,14 @@ def as_text_array(v: str) -> Column:
 def blank(c: Column) -> Column:
     """Null, empty, or only (Unicode) white space."""
     return c.isNull() | c.rlike(r"(?U)^\s*$")
+
+
+def object_fields(json: Column, value_type: str) -> Column:
+    """The fields of a JSON object as an array of (key, value), or null if the text is no object.
+
+    A field that is repeated counts with its last value.
+    """
+    fields = F.map_entries(F.from_json(json, f"map<string,{value_type}>", {"allowSingleQuotes": "false"}))
+    names = F.transform(fields, lambda f: f["key"])
+    last = F.filter(fields, lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"]))
+    return F.when(F.size(F.array_distinct(names)) < F.size(names), last).otherwise(fields)

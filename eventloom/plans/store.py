@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import catalog
-from ..operators import reports
+from ..operators import journeys, people, referrers, reports
 from ..operators.table import date_range, deduplicate, expire, latest_values
 from ..schemas import EVENT_TABLE_COLUMNS
 from ..sources import event_table
@@ -109,6 +109,29 @@ def approx_monthly_users(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def stitch_identities(spark: SparkSession, tables: str) -> DataFrame:
+    """Every known identity and the person it belongs to, linked over events that name several."""
+    return people.stitch_identities(_store(spark, tables))
+
+
+def conversion_funnel(
+    spark: SparkSession, tables: str, steps=("search", "add_to_cart", "checkout"), within_days: int = 30
+) -> DataFrame:
+    """Users of each application who go through the steps in order within the time limit."""
+    return journeys.conversion_funnel(_deduped(spark, tables), steps, within_days)
+
+
+def retention_cohorts(spark: SparkSession, tables: str) -> DataFrame:
+    """Users of each application who return in the weeks after they were first seen."""
+    return journeys.retention_cohorts(_deduped(spark, tables))
+
+
+def referrer_source_counts(spark: SparkSession, tables: str) -> DataFrame:
+    """Web events and users per day, application and search engine, social site or other origin."""
+    events = latest_values(catalog.table(spark, tables, "web_events"))
+    return referrers.source_counts(events, catalog.table(spark, tables, "referrer_sources"))
+
+
 # ------------------------------------------------------- storage upkeep
 
 
@@ -266,4 +289,27 @@ SELECT event_date, app_id,
   count(*) AS events, count(DISTINCT distinct_id) AS users
 FROM h GROUP BY ALL"""
 
+RETENTION_COHORTS_SQL = f"""{_DEDUP},
+w AS (SELECT DISTINCT app_id, distinct_id, CAST(date_trunc('week', event_date) AS DATE) AS week FROM d),
+f AS (SELECT app_id, distinct_id, min(week) AS cohort_week FROM w GROUP BY ALL),
+n AS (SELECT app_id, cohort_week, count(*) AS cohort_users FROM f GROUP BY ALL)
+SELECT app_id, cohort_week, CAST((week - cohort_week) / 7 AS INT) AS week_number, cohort_users,
+       count(*) AS active_users, count(*) / cohort_users AS retention
+FROM w JOIN f USING (app_id, distinct_id) JOIN n USING (app_id, cohort_week)
+GROUP BY app_id, cohort_week, week, cohort_users"""
+
+CONVERSION_FUNNEL_SQL = f"""{_DEDUP},
+a AS (SELECT app_id, distinct_id, "time" AS t FROM d WHERE event = 'search'),
+b AS (SELECT a.app_id, a.distinct_id, a.t, d."time" AS u FROM a JOIN d USING (app_id, distinct_id)
+      WHERE d.event = 'add_to_cart' AND d."time" > t AND d."time" <= t + INTERVAL 720 HOUR),
+c AS (SELECT app_id, distinct_id FROM b JOIN d USING (app_id, distinct_id)
+      WHERE d.event = 'checkout' AND d."time" > u AND d."time" <= t + INTERVAL 720 HOUR),
+n AS (SELECT app_id, count(DISTINCT a.distinct_id) AS n1,
+             count(DISTINCT a.distinct_id) FILTER (WHERE (app_id, a.distinct_id) IN (SELECT (app_id, distinct_id) FROM b)) AS n2,
+             count(DISTINCT a.distinct_id) FILTER (WHERE (app_id, a.distinct_id) IN (SELECT (app_id, distinct_id) FROM c)) AS n3
+      FROM a GROUP BY ALL)
+SELECT app_id, 1 AS step, 'search' AS event, n1 AS users, 1.0 AS share FROM n
+UNION ALL SELECT app_id, 2, 'add_to_cart', n2, n2 / n1 FROM n
+UNION ALL SELECT app_id, 3, 'checkout', n3, n3 / n1 FROM n"""
+
 SCAN_EVENT_DATES_SQL = f"SELECT {_COLS} FROM event_store"

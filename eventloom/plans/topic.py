@@ -14,7 +14,7 @@ from .. import catalog
 from ..catalog import spread
 from ..functions.jsonvalues import blank
 from ..functions.times import local_date_of_millis
-from ..operators import envelopes, events, payloads
+from ..operators import envelopes, events, payloads, people
 from ..schemas import DEFAULT_PARAM_KEYS, DEFAULT_TZ, EVENT_COLUMNS, EVENT_TABLE_COLUMNS
 
 REJECT_COLUMNS = ["message_id", "event_pos", "stage", "reason", "value"]
@@ -239,6 +239,16 @@ def stale_event_report(spark: SparkSession, tables: str, tz: str = DEFAULT_TZ) -
     )
 
 
+def build_user_profiles(spark: SparkSession, tables: str) -> DataFrame:
+    """Current properties of every user, from the topic's profile updates, which loading rejects."""
+    messages = _messages(spark, tables)
+    # An update names its type; messages that can't hold the word are left out before their JSON is read.
+    likely = messages.where(F.col("value").contains("profile_set") | F.col("value").contains("\\u"))
+    accepted = envelopes.split_envelopes(likely, ["kafka_timestamp"]).where("reject_reason is null")
+    exploded = payloads.explode_payloads(accepted.select("message_id", "kafka_timestamp", "payload"))
+    return people.user_profiles(events.flatten_events(exploded.where("reason is null").drop("stage", "reason")))
+
+
 # ------------------------------------------------ reference SQL (DuckDB)
 
 ENVELOPE_FIELDS_SQL = r"""

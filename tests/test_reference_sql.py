@@ -21,6 +21,8 @@ CASES = {
     "delivery_delay_quantiles": (store.delivery_delay_quantiles, store.DELIVERY_DELAY_QUANTILES_SQL),
     "late_arrival_report": (store.late_arrival_report, store.LATE_ARRIVAL_REPORT_SQL),
     "duplicate_event_report": (store.duplicate_event_report, store.DUPLICATE_EVENT_REPORT_SQL),
+    "retention_cohorts": (store.retention_cohorts, store.RETENTION_COHORTS_SQL),
+    "conversion_funnel": (store.conversion_funnel, store.CONVERSION_FUNNEL_SQL),
     "scan_event_dates": (store.scan_event_dates, store.SCAN_EVENT_DATES_SQL),
     "load_region_names": (pages.load_region_names, pages.REGION_NAMES_SQL),
 }
