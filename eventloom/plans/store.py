@@ -1,6 +1,7 @@
 """Reports and upkeep over the stored event table (``event_store``)."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from .. import catalog
 from ..operators import journeys, people, referrers, reports
 from ..operators.table import date_range, deduplicate, expire, latest_values
-from ..schemas import EVENT_TABLE_COLUMNS
+from ..schemas import DEDUP_KEY, EVENT_TABLE_COLUMNS
 from ..sources import event_table
+from .topic import loaded_events
+from .uploads import replay_lines, stage_archive
 
 
 def _store(spark: SparkSession, tables: str) -> DataFrame:
@@ -143,7 +146,7 @@ def _latest_date(rows: DataFrame) -> dt.date:
 def _stored_copy(spark: SparkSession, tables: str, name: str) -> str:
     """Write event_store into a fresh month-partitioned table to maintain."""
     path = catalog.work_dir(spark, name)
-    event_table.write_events(_store(spark, tables), path, mode="overwrite")
+    event_table.write_events(_store(spark, tables), path)
     return path
 
 
@@ -180,6 +183,33 @@ def table_upkeep(spark: SparkSession, tables: str, as_of: dt.date | None = None,
     return event_table.read_events(spark, path)
 
 
+def erase_user_events(
+    spark: SparkSession, tables: str, ids: Sequence[str] = ("5d0c9e2a-71b4-4f0e-9a3c-0b1e2d3f4a5b",)
+) -> DataFrame:
+    """Erase every event of the given people from a stored copy and return what is left."""
+    path = _stored_copy(spark, tables, "erase")
+    event_table.erase_people(spark, path, ids)
+    return event_table.read_events(spark, path)
+
+
+def restore_lost_events(
+    spark: SparkSession, tables: str, start_day: str | None = None, end_day: str | None = None
+) -> DataFrame:
+    """Append archived events that a stored copy of the table lacks, and return them."""
+    path = _stored_copy(spark, tables, "restore")
+    lines = replay_lines(catalog.spread(catalog.table(spark, tables, "archive_lines")), start_day, end_day)
+    return event_table.read_files(spark, path, restore(spark, path, lines))
+
+
+def restore(spark: SparkSession, path: str, lines: DataFrame) -> list[str]:
+    """Append the valid events of archive lines whose key the table at ``path`` lacks; the names of the new files.
+
+    Running it again appends nothing, as their keys are in the table then.
+    """
+    stored = event_table.read_events(spark, path).select(*DEDUP_KEY)
+    return event_table.write_events(loaded_events(stage_archive(lines)).join(stored, DEDUP_KEY, "left_anti"), path)
+
+
 def expired_rows(rows: DataFrame, as_of: dt.date, months: int = 12) -> DataFrame:
     """Rows kept by expiry, without touching storage."""
     return expire(rows, as_of, months)

@@ -1,34 +1,47 @@
 """The event table on storage: Parquet partitioned by event_month.
 
 Appends are sorted within each month by the deduplication key.  Rewrites
-(compaction, expiry, nightly upkeep) replace only the files that they read, so
-events appended meanwhile stay.  They stage their rows under ``_rewrites``
-first; one that stops before that is complete changes nothing, and one that
-stops later is finished by the next.  Replaced files move to ``_replaced``,
-which readers skip and the storage's lifecycle rules purge.  One rewrite of a
-table runs at a time.
+(compaction, expiry, nightly upkeep, erasure) replace only the files that they
+read, so events appended meanwhile stay.  They stage their rows under
+``_rewrites`` first; one that stops before that is complete changes nothing, and
+one that stops later is finished by the next.  One rewrite of a table runs at a
+time.
+
+Replaced files that this process wrote itself are deleted once the new ones are
+in place.  It deletes no others: those move to ``_replaced``, which readers skip,
+and ``superseded_files`` lists them for whoever manages the storage to delete.
 """
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ..functions.jsonvalues import is_string, object_fields
 from ..operators.table import date_range, deduplicate, retained
 from ..schemas import DEDUP_KEY, EVENT_TABLE, EVENT_TABLE_COLUMNS
 
 
-def write_events(rows: DataFrame, path: str, mode: str = "append") -> None:
-    """Append event rows partitioned by month, each file sorted by the key."""
-    (
-        rows.select(*EVENT_TABLE_COLUMNS)
-        .sortWithinPartitions("event_month", *DEDUP_KEY)
-        .write.mode(mode)
-        .partitionBy("event_month")
-        .parquet(path)
-    )
+#: Part of the name of every file that this process writes to a table, and the month folders it made.
+_RUN = uuid.uuid4().hex[:12]
+_folders: set[str] = set()
+
+
+def write_events(rows: DataFrame, path: str, extra: Sequence[str] = ()) -> list[str]:
+    """Append event rows partitioned by month, each file sorted by the key; the names of the new files.
+
+    Columns in ``extra`` are stored as well; readers of the table don't see them.
+    """
+    staged = f"{path.rstrip('/')}/_incoming/{uuid.uuid4().hex}"
+    _stage(rows.select(*EVENT_TABLE_COLUMNS, *extra), staged)
+    return _install(rows.sparkSession, path, staged, f"load-{_RUN}")
+
+
+def _stage(rows: DataFrame, folder: str) -> None:
+    rows.sortWithinPartitions("event_month", *DEDUP_KEY).write.partitionBy("event_month").parquet(folder)
 
 
 def read_events(spark: SparkSession, path: str) -> DataFrame:
@@ -36,6 +49,15 @@ def read_events(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(EVENT_TABLE).parquet(path).select(*EVENT_TABLE_COLUMNS)
 
 
+def read_files(spark: SparkSession, path: str, names: list[str], schema: StructType = EVENT_TABLE) -> DataFrame:
+    """The rows of some of the table's files, named as ``event_month=<month>/<file>``."""
+    root = path.rstrip("/")
+    if not names:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(schema).option("basePath", root).parquet(*[f"{root}/{n}" for n in names])
+    return rows.select(*schema.names)
+
+
 def scan_events(
     spark: SparkSession, path: str, start: dt.date | None = None, end: dt.date | None = None
 ) -> DataFrame:
@@ -70,8 +92,65 @@ def _month_files(spark: SparkSession, path: str) -> dict[int, list[str]]:
     return dict(sorted(out.items()))
 
 
+def _move(fs, source, target) -> None:
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
+def _install(spark: SparkSession, path: str, staged: str, prefix: str) -> list[str]:
+    """Move staged files into their month folders, under names that begin with ``prefix``."""
+    fs, jvm = _fs(spark, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    root, names = path.rstrip("/"), []
+    for month in fs.listStatus(Path(staged)):
+        folder = month.getPath().getName()
+        if not folder.startswith("event_month="):
+            continue
+        if fs.mkdirs(Path(f"{root}/{folder}")) and not fs.listStatus(Path(f"{root}/{folder}")):
+            _folders.add(f"{root}/{folder}")
+        for f in fs.listStatus(month.getPath()):
+            if f.getPath().getName().startswith("part-"):
+                names.append(f"{folder}/{prefix}-{f.getPath().getName()}")
+                _move(fs, f.getPath(), Path(f"{root}/{names[-1]}"))
+    if _RUN in prefix:
+        fs.delete(Path(staged), True)  # staged by this process; what is left are empty folders and markers
+    return names
+
+
+def _take_out(spark: SparkSession, path: str, names: Iterable[str], run: str) -> None:
+    """Delete the table's files that this process wrote, and move others to ``_replaced``."""
+    fs, jvm = _fs(spark, path)
+    Path = jvm.org.apache.hadoop.fs.Path
+    root, folders = path.rstrip("/"), set()
+    for name in names:
+        file = Path(f"{root}/{name}")
+        folders.add(f"{root}/{name.rpartition('/')[0]}")
+        if not fs.exists(file):
+            continue
+        if _RUN in file.getName():
+            fs.delete(file, False)
+        else:
+            _move(fs, file, Path(f"{root}/_replaced/{run}/{name}"))
+    for folder in folders & _folders:
+        if fs.exists(Path(folder)) and not fs.listStatus(Path(folder)):
+            fs.delete(Path(folder), False)
+            _folders.discard(folder)
+
+
+def superseded_files(spark: SparkSession, path: str) -> list[str]:
+    """Replaced files that other processes wrote.  Removal is final once they are deleted from the storage."""
+    fs, jvm = _fs(spark, path)
+    root, out = jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/_replaced"), []
+    if fs.exists(root):
+        found = fs.listFiles(root, True)
+        while found.hasNext():
+            out.append(found.next().getPath().toString())
+    return sorted(f for f in out if f.endswith(".parquet"))
+
+
 def _finish(spark: SparkSession, path: str, run: str) -> None:
-    """Install what a planned rewrite staged, then move aside what it read.
+    """Install what a planned rewrite staged, then take out what it read.
 
     Each step may have been done before.  New files come first, so a reader
     may meet an event twice, which deduplication settles, but never misses it.
@@ -81,21 +160,13 @@ def _finish(spark: SparkSession, path: str, run: str) -> None:
     root = path.rstrip("/")
     plan = f"{root}/_rewrites/{run}"
     old = [r.value for r in spark.read.text(f"{plan}/files").collect()]
-
-    def move(source, target) -> None:
-        fs.mkdirs(target.getParent())
-        if not fs.rename(source, target):
-            raise RuntimeError(f"could not move {source} to {target}")
-
-    for month in fs.listStatus(Path(f"{plan}/rows")):
-        if month.isDirectory():
-            name = month.getPath().getName()
-            for f in fs.listStatus(month.getPath()):
-                move(f.getPath(), Path(f"{root}/{name}/{run}-{f.getPath().getName()}"))
-    for name in old:
-        if fs.exists(Path(f"{root}/{name}")):
-            move(Path(f"{root}/{name}"), Path(f"{root}/_replaced/{run}/{name}"))
-    move(Path(plan), Path(f"{root}/_replaced/{run}/_plan"))
+    if fs.exists(Path(f"{plan}/rows")):
+        _install(spark, path, f"{plan}/rows", run)
+    _take_out(spark, path, old, run)
+    if _RUN in run:
+        fs.delete(Path(plan), True)
+    else:
+        _move(fs, Path(plan), Path(f"{root}/_replaced/{run}/_plan"))
 
 
 def recover(spark: SparkSession, path: str) -> None:
@@ -111,13 +182,12 @@ def _rewrite(spark: SparkSession, path: str, files: dict[int, list[str]], transf
     """Replace the given files, and no others, by their transformed rows."""
     if not files:
         return
-    run = prefix + uuid.uuid4().hex
+    run = prefix + uuid.uuid4().hex[:20] + _RUN
     root = path.rstrip("/")
     plan = f"{root}/_rewrites/{run}"
     names = [f"event_month={month}/{name}" for month, found in files.items() for name in found]
-    current = spark.read.schema(EVENT_TABLE).option("basePath", root).parquet(*[f"{root}/{n}" for n in names])
     (
-        transform(current.select(*EVENT_TABLE_COLUMNS))
+        transform(read_files(spark, path, names))
         .select(*EVENT_TABLE_COLUMNS)
         .hint("rebalance", F.col("event_month"))
         .sortWithinPartitions("event_month", *DEDUP_KEY)
@@ -177,56 +247,59 @@ def upkeep(spark: SparkSession, path: str, as_of: dt.date, months: int = 12) ->
     _rewrite(spark, path, due, lambda df: deduplicate(df.where(retained(F.col("event_date"), as_of, months))))
 
 
+def _belongs(ids: Sequence[str]):
+    """Whether a row names one of ``ids`` as its user, its anonymous user or any identity."""
+    own = F.filter(object_fields(F.col("raw_identities"), "variant"), lambda f: is_string(f["value"]))
+    named = F.transform(own, lambda f: F.try_variant_get(f["value"], "$", "string"))
+    known = F.concat(F.array("distinct_id", "anonymous_id"), F.coalesce(named, F.array().cast("array<string>")))
+    return F.coalesce(F.exists(known, lambda i: i.isin(list(ids))), F.lit(False))
+
+
+def erase_people(spark: SparkSession, path: str, ids: Sequence[str]) -> list[str]:
+    """Remove all rows of the given people; only files that hold any are rewritten.
+
+    Returns ``superseded_files``: copies in files that earlier processes wrote
+    stay there until the storage's manager deletes them.
+    """
+    recover(spark, path)
+    if ids:
+        rows = spark.read.schema(EVENT_TABLE).parquet(path).where(_belongs(ids))
+        place = F.regexp_extract("_metadata.file_path", "event_month=([0-9]+)/[^/]+$", 1).cast("int")
+        held: dict[int, list[str]] = {}
+        # One short row per file, like the listing that a rewrite needs anyway.
+        for r in rows.select(place.alias("month"), "_metadata.file_name").distinct().collect():
+            held.setdefault(r.month, []).append(r.file_name)
+        _rewrite(spark, path, held, lambda df: df.where(~_belongs(ids)), _TRIMMED)
+    return superseded_files(spark, path)
+
+
 # ----------------------------------------------------- per-batch appends
 
 
 def append_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int, prefix: str = "batch") -> None:
     """Append one micro-batch of event rows, exactly once per batch id.
 
-    The batch is written to a staging folder of its own, then its files are
-    moved into the month folders under names that carry the batch id.  A
-    replay of the same batch (after a failure between write and checkpoint)
-    first moves the files an earlier attempt installed to
-    ``_replaced/<tag>-<attempt>``, out of the table, so no event is stored
-    twice and nothing is deleted.
+    The batch is staged in a folder of its own.  Before its files move into the
+    month folders, their names are noted under ``_batches/<batch>``; a replay of
+    the batch (after a failure between write and checkpoint) reads them there
+    and takes those files out first.  So the work grows with the batch and not
+    with the table.
     """
-    tag = f"{prefix}-{batch_id:012d}"
+    tag = f"{prefix}-{batch_id:012d}-{_RUN}"
     attempt = uuid.uuid4().hex
-    staged = f"{path.rstrip('/')}/_incoming/{tag}-{attempt}"
-    (
-        rows.select(*EVENT_TABLE_COLUMNS)
-        .sortWithinPartitions("event_month", *DEDUP_KEY)
-        .write.mode("errorifexists")
-        .partitionBy("event_month")
-        .parquet(staged)
-    )
+    root = path.rstrip("/")
+    staged, notes = f"{root}/_incoming/{tag}-{attempt}", f"{root}/_batches/{prefix}-{batch_id:012d}"
+    _stage(rows.select(*EVENT_TABLE_COLUMNS), staged)
     fs, jvm = _fs(spark, path)
     Path = jvm.org.apache.hadoop.fs.Path
-    root = Path(path)
-    for month_dir in fs.listStatus(root):
-        name = month_dir.getPath().getName()
-        if not month_dir.isDirectory() or not name.startswith("event_month="):
-            continue
-        for f in fs.listStatus(month_dir.getPath()):
-            if f.getPath().getName().startswith(tag + "-"):
-                aside = Path(f"{path.rstrip('/')}/_replaced/{tag}-{attempt}/{name}")
-                fs.mkdirs(aside)
-                if not fs.rename(f.getPath(), Path(aside, f.getPath().getName())):
-                    raise RuntimeError(f"could not move aside {f.getPath()}")
-    staged_path = Path(staged)
-    for month_dir in fs.listStatus(staged_path):
-        name = month_dir.getPath().getName()
-        if not month_dir.isDirectory() or not name.startswith("event_month="):
-            continue
-        target = Path(f"{path.rstrip('/')}/{name}")
-        fs.mkdirs(target)
-        for f in fs.listStatus(month_dir.getPath()):
-            fname = f.getPath().getName()
-            if fname.startswith("part-"):
-                if not fs.rename(f.getPath(), Path(target, f"{tag}-{fname}")):
-                    raise RuntimeError(f"could not install {fname}")
-    # Staged by this attempt; what is left are empty folders and markers.
-    fs.delete(staged_path, True)
+    if fs.exists(Path(notes)):
+        _take_out(spark, path, [r.value for r in spark.read.text(f"{notes}/*").collect()], f"{tag}-{attempt}")
+    months = [m.getPath() for m in fs.listStatus(Path(staged)) if m.getPath().getName().startswith("event_month=")]
+    names = [f"{m.getName()}/{tag}-{f.getPath().getName()}" for m in months for f in fs.listStatus(m)]
+    note = fs.create(Path(f"{notes}/{attempt}"))
+    note.write("\n".join(names).encode())
+    note.close()
+    _install(spark, path, staged, tag)
 
 
 def write_keyed(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", partition_by=()) -> None:

@@ -1,12 +1,16 @@
 """The month-partitioned event table: appends, replays, compaction and expiry."""
 
 import datetime as dt
+import json
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from eventloom.operators.table import deduplicate
+from eventloom.plans import store
+from eventloom.plans.topic import loaded_events
+from eventloom.plans.uploads import stage_archive
 from eventloom.sources import event_table
 
 from helpers import spark_rows, tables
@@ -24,6 +28,11 @@ def _files(path, month):
     return sorted(n for n in os.listdir(os.path.join(path, month)) if n.endswith(".parquet"))
 
 
+def _everything(path):
+    """All data files below the table's folder, wherever they are."""
+    return [os.path.join(d, f) for d, _, names in os.walk(path) for f in names if f.endswith(".parquet")]
+
+
 def test_replayed_batch_is_stored_once(spark, tmp_path):
     rows = _rows(spark)
     path = str(tmp_path / "events")
@@ -32,8 +41,18 @@ def test_replayed_batch_is_stored_once(spark, tmp_path):
     event_table.append_batch(spark, rows.limit(5), path, 1)
     stored = event_table.read_events(spark, path)
     assert stored.count() == rows.count() + 5
-    # The earlier attempt of batch 0 was moved out of the table, not deleted.
-    assert os.listdir(tmp_path / "events" / "_replaced")
+    # The earlier attempt of batch 0 leaves no copy.
+    assert len(_everything(path)) == len(stored.inputFiles())
+
+
+def test_replay_after_a_restart_moves_the_earlier_attempt_aside(spark, tmp_path, monkeypatch):
+    rows, path = _rows(spark), str(tmp_path / "events")
+    monkeypatch.setattr(event_table, "_RUN", "anotherproces")
+    event_table.append_batch(spark, rows, path, 0)
+    monkeypatch.undo()
+    event_table.append_batch(spark, rows, path, 0)
+    assert event_table.read_events(spark, path).count() == rows.count()
+    assert event_table.superseded_files(spark, path)
 
 
 def test_side_output_keeps_the_first_complete_attempt(spark, tmp_path):
@@ -76,6 +95,66 @@ def test_expiry_drops_whole_months_and_keeps_the_rest(spark, tmp_path):
     assert all(m >= "event_month=202509" for m in after)
     event_table.expire_months(spark, path, as_of)
     assert _months(path) == after
+    assert not (set(before) - set(after)) & set(os.listdir(path))
+    expired = F.add_months("event_date", 12) <= F.lit(as_of)
+    assert spark.read.parquet(*_everything(path)).where(expired).count() == 0
+
+
+def _about(row, ids):
+    try:
+        own = json.loads(row.raw_identities)
+    except ValueError:
+        own = {}
+    values = own.values() if isinstance(own, dict) else []
+    return bool({row.distinct_id, row.anonymous_id, *(v for v in values if isinstance(v, str))} & set(ids))
+
+
+def test_erased_people_leave_no_copy(spark, tmp_path):
+    path = str(tmp_path / "events")
+    rows = _rows(spark)
+    event_table.write_events(rows, path)
+    event_table.write_events(rows.limit(40), path)
+    all_rows = event_table.read_events(spark, path).collect()
+    by_identity = next(v for r in all_rows for v in json.loads(r.raw_identities or "{}").values() if isinstance(v, str) and v != r.distinct_id)
+    ids = [all_rows[0].distinct_id, by_identity]
+    kept = [r for r in all_rows if not _about(r, ids)]
+    assert 0 < len(kept) < len(all_rows)
+    untouched = {m: _files(path, m) for m in _months(path)}
+    for r in all_rows:
+        if _about(r, ids):
+            untouched.pop(f"event_month={r.event_month}", None)
+    assert event_table.erase_people(spark, path, []) == []
+    assert event_table.read_events(spark, path).count() == len(all_rows)
+    for _ in range(2):
+        assert event_table.erase_people(spark, path, ids) == []
+        assert sorted(map(repr, event_table.read_events(spark, path).collect())) == sorted(map(repr, kept))
+        assert all(_files(path, m) == files for m, files in untouched.items())
+        left = spark.read.schema(event_table.EVENT_TABLE).parquet(*_everything(path)).collect()
+        assert not any(_about(r, ids) for r in left)
+
+
+def test_erasure_names_copies_that_other_processes_left(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "events")
+    monkeypatch.setattr(event_table, "_RUN", "anotherproces")
+    event_table.write_events(_rows(spark), path)
+    monkeypatch.undo()
+    user = event_table.read_events(spark, path).first().distinct_id
+    left = event_table.erase_people(spark, path, [user])
+    assert event_table.read_events(spark, path).where(F.col("distinct_id") == user).count() == 0
+    assert spark.read.parquet(*left).where(F.col("distinct_id") == user).count() > 0
+
+
+def test_restore_appends_only_lost_events(spark, tmp_path):
+    path = str(tmp_path / "events")
+    lines = spark.read.parquet(os.path.join(tables("sf0.001"), "archive_lines.parquet"))
+    archived = loaded_events(stage_archive(lines)).select(*event_table.EVENT_TABLE_COLUMNS)
+    event_table.write_events(archived.where("_track_id % 3 = 0"), path)
+    key = lambda r: tuple(r[c] for c in event_table.DEDUP_KEY)
+    known = {key(r) for r in event_table.read_events(spark, path).collect()}
+    lost = sorted(repr(key(r)) for r in archived.collect() if key(r) not in known)
+    new = event_table.read_files(spark, path, store.restore(spark, path, lines))
+    assert lost and sorted(repr(key(r)) for r in new.collect()) == lost
+    assert store.restore(spark, path, lines) == []
 
 
 def test_events_appended_during_a_rewrite_stay(spark, tmp_path, monkeypatch):
