@@ -18,25 +18,34 @@ from .settings import RULE_COLUMNS, compiles, with_rule_ranges
 
 
 def attach_settings(
-    df: DataFrame, settings: DataFrame, project_col: str = "project", default_project: str = "_global"
+    df: DataFrame,
+    settings: DataFrame,
+    project_col: str = "project",
+    default_project: str = "_global",
+    version: str | None = None,
 ) -> DataFrame:
     """Add settings_project and the six rule lists of each row's project.
 
     A row whose project has no entry takes the default entry's whole record
     (never merged field by field); with no default entry its lists are empty.
+    With ``version``, a column of both sides, rows take entries of their own version.
     """
-    settings = materialize(with_rule_ranges(settings))
+    keys = ["project", version] if version else ["project"]
+    settings = materialize(with_rule_ranges(settings, keys))
+    which = [F.col(version).alias("_sv")] if version else []
     rules = F.struct(*RULE_COLUMNS, "excluded_ranges")
-    own = (settings.select(F.col("project").alias("_sp"), rules.alias("_own")))
+    own = (settings.select(F.col("project").alias("_sp"), rules.alias("_own"), *which))
     dflt = (
         settings.where(F.col("project") == F.lit(default_project)).select(
-            F.col("project").alias("_dp"), rules.alias("_dflt")
+            F.col("project").alias("_dp"), rules.alias("_dflt"), *which
         )
     )
+    same = F.col(version) == F.col("_sv") if version else F.lit(True)
     joined = (
-        df.join(own, df[project_col] == F.col("_sp"), "left")
+        df.join(own, (df[project_col] == F.col("_sp")) & same, "left")
+        .drop("_sv")
         .withColumn("_dk", F.lit(default_project))
-        .join(dflt, F.col("_dk") == F.col("_dp"), "left")
+        .join(dflt, (F.col("_dk") == F.col("_dp")) & same, "left")
     )
     chosen = F.when(F.col("_sp").isNotNull(), F.col("_own")).otherwise(F.col("_dflt"))
     return joined.select(
@@ -101,60 +110,39 @@ def bucket_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def geolocate(df: DataFrame, ranges: DataFrame, ip_col: str = "client_ip") -> DataFrame:
-    """Add country, province and city of each row's address ('' on a miss).
+    """Add geo_hit, country, province and city of each row's address ('' on a miss).
 
-    A range join: equi-join on (family, bucket), then a between test on the
-    fixed-width hex address; no nested-loop join.
+    Each distinct address is resolved once.  Of overlapping ranges the one that
+    starts last wins, and of those the one that ends first.
     """
-    buckets = materialize(bucket_ranges(ranges))
-    parsed = "_addr" in df.columns
-    keyed = (df if parsed else df.withColumn("_addr", parse_address(F.col(ip_col)))).withColumns(
-        {
-            "_fam": F.col("_addr.family"),
-            "_hex": F.col("_addr.hex"),
-            "_fine": F.substring(F.col("_addr.hex"), 1, F.when(F.col("_addr.family") == 4, 4).otherwise(8)),
-            "_coarse": F.when(F.col("_addr.family") == 6, F.substring(F.col("_addr.hex"), 1, 4)),
-        }
-    )
-
-    def level(name: str, key: str, tag: str) -> DataFrame:
-        return (
-            buckets.where(F.col("level") == name).select(
-                F.col("family").alias(f"{tag}_fam"),
-                F.col("bucket").alias(f"{tag}_b"),
-                F.col("start_hex").alias(f"{tag}_s"),
-                F.col("end_hex").alias(f"{tag}_e"),
-                F.struct("country", "province", "city").alias(f"{tag}_r"),
-            )
-        )
-
-    fine = level("fine", "_fine", "f")
-    coarse = level("coarse", "_coarse", "c")
-    joined = keyed.join(
-        fine,
-        (F.col("_fam") == F.col("f_fam"))
-        & (F.col("_fine") == F.col("f_b"))
-        & (F.col("_hex") >= F.col("f_s"))
-        & (F.col("_hex") <= F.col("f_e")),
-        "left",
-    ).join(
-        coarse,
-        (F.col("_fam") == F.col("c_fam"))
-        & (F.col("_coarse") == F.col("c_b"))
-        & (F.col("_hex") >= F.col("c_s"))
-        & (F.col("_hex") <= F.col("c_e")),
-        "left",
-    )
-    region = F.coalesce(F.col("f_r"), F.col("c_r"))
-    return joined.select(
+    found = locate(df.select(F.col(ip_col).alias("_ip")).where("_ip is not null").distinct(), ranges)
+    region = F.col("_region")
+    return df.join(found, df[ip_col] == F.col("_ip"), "left").select(
         *df.columns,
         region.isNotNull().alias("geo_hit"),
-        F.coalesce(region["country"], F.lit("")).alias("country"),
-        F.coalesce(region["province"], F.lit("")).alias("province"),
-        F.coalesce(region["city"], F.lit("")).alias("city"),
+        *[F.coalesce(region[c], F.lit("")).alias(c) for c in ("country", "province", "city")],
     )
 
 
+def locate(addresses: DataFrame, ranges: DataFrame) -> DataFrame:
+    """(_ip, _region) of the distinct addresses that a range covers.
+
+    A range join: equi-join on (family, bucket), then a between test on the
+    fixed-width hex address; no nested-loop join.
+    """
+    buckets = materialize(bucket_ranges(ranges))
+    address = F.col("_addr")
+    keyed = addresses.withColumn("_addr", parse_address(F.col("_ip"))).where("_addr.family is not null")
+    fine = F.struct(F.lit("fine").alias("level"), F.substring(address["hex"], F.lit(1), F.when(address["family"] == 4, 4).otherwise(8)).alias("bucket"))
+    coarse = F.struct(F.lit("coarse").alias("level"), F.substring(address["hex"], 1, 4).alias("bucket"))
+    levels = F.when(address["family"] == 6, F.array(fine, coarse)).otherwise(F.array(fine))
+    keyed = keyed.select("_ip", address["family"].alias("family"), address["hex"].alias("_hex"), F.inline(levels))
+    inside = keyed.join(buckets, ["family", "level", "bucket"]).where("_hex between start_hex and end_hex")
+    ends_first = F.translate("end_hex", "0123456789abcdef", "fedcba9876543210")
+    best = F.max_by(F.struct("country", "province", "city"), F.struct("start_hex", ends_first, "country", "province", "city"))
+    return inside.groupBy("_ip").agg(best.alias("_region"))
+
+
 def normalize_regions(df: DataFrame, overrides: DataFrame) -> DataFrame:
     """Lower-case names, blank the '-' marker, then apply country-code overrides."""
 
@@ -218,20 +206,17 @@ def cached_regions(
     names: DataFrame,
     ip_col: str = "client_ip",
 ) -> DataFrame:
-    """Regions from the address cache when the address is in it, else resolved."""
-    c = (
-        cache.select(
-            F.col("client_ip").alias("_cip"),
-            F.struct("country", "province", "city").alias("_cached"),
-        )
-    )
-    joined = df.join(c, df[ip_col] == F.col("_cip"), "left")
-    resolved = regions(joined, ranges, overrides, names, ip_col)
-    hit = F.col("_cip").isNotNull()
-    return resolved.select(
-        *df.columns,
-        *[F.when(hit, F.col("_cached")[f]).otherwise(F.col(f)).alias(f) for f in ("country", "province", "city")],
-    )
+    """Regions from the address cache when the address is in it, else resolved.
+
+    Each distinct address is looked up once, and only those not in the cache are resolved.
+    """
+    names_of = ["country", "province", "city"]
+    known = cache.select(F.col("client_ip").alias("_address"), *names_of)
+    addresses = df.select(F.col(ip_col).alias("_address")).where("_address is not null").distinct()
+    new = regions(addresses.join(known, "_address", "left_anti"), ranges, overrides, names, "_address").drop("geo_hit")
+    table = addresses.join(known, "_address").unionByName(new).select("_address", F.struct(*names_of).alias("_region"))
+    joined = df.join(table, df[ip_col] == F.col("_address"), "left")
+    return joined.select(*df.columns, *[F.coalesce(F.col("_region")[f], F.lit("")).alias(f) for f in names_of])
 
 
 # ---------------------------------------------------------- user agents

@@ -5,9 +5,12 @@ entry ``_global`` (by default) is the fallback.  Rules are parsed once here
 into ordered arrays, and unusable ones are reported instead of failing rows.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..catalog import materialize
 from ..functions.addresses import rule_range
 from ..functions.jsonvalues import blank
 
@@ -51,6 +54,21 @@ def compiles(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
+def fits(replacement: Column, regex: Column) -> Column:
+    """True when the replacement names only groups that the regular expression has."""
+    text = F.regexp_replace(replacement, r"\\.", "")
+    plain = F.regexp_replace(regex, r"\\.|\[(?:\\.|[^\]\\])*\]", "")
+    groups = F.regexp_count(plain, F.lit(r"\((?!\?)|\(\?<(?![=!])"))
+    numbers = F.regexp_extract_all(text, F.lit(r"\$([0-9])"), F.lit(1))
+    names = F.regexp_extract_all(text, F.lit(r"\$\{([A-Za-z][A-Za-z0-9]*)\}"), F.lit(1))
+    return (
+        ~text.contains("\\")
+        & F.forall(numbers, lambda n: n.cast("int") <= groups)
+        & F.forall(names, lambda n: regex.contains(F.concat(F.lit("(?<"), n, F.lit(">"))))
+        & (F.regexp_count(text, F.lit(r"\$\{")) == F.size(names))
+    )
+
+
 def parse_rules(settings_text: Column) -> list[Column]:
     """The six ordered rule lists of one project's settings object."""
     ip = lines(setting(settings_text, "excludedIp"))
@@ -69,7 +87,7 @@ def parse_rules(settings_text: Column) -> list[Column]:
                 F.substring(s, F.instr(s, ",") + 1, 1 << 30).alias("regex"),
             ),
         ),
-        lambda r: compiles(r["regex"]),
+        lambda r: compiles(r["regex"]) & fits(r["replacement"], r["regex"]),
     )
     return [
         ip.alias("excluded_ip"),
@@ -101,6 +119,33 @@ def load_settings(snapshots: DataFrame, as_of=None) -> DataFrame:
     return in_force(snapshots, as_of).select("project", *parse_rules(F.col("settings_text")))
 
 
+def all_settings(snapshots: DataFrame) -> DataFrame:
+    """Rule lists per project of every readable snapshot, with its snapshot_at."""
+    docs = snapshots.select("snapshot_at", F.explode(document(F.col("content"))).alias("project", "settings_text"))
+    return docs.select("snapshot_at", "project", *parse_rules(F.col("settings_text")))
+
+
+def with_snapshot(rows: DataFrame, snapshots: DataFrame, time: str) -> DataFrame:
+    """Adds snapshot_at of the settings document in force at each row's ``time``; null before the first.
+
+    A document holds until the next readable one.  Both sides meet on the day,
+    so a row is compared with the documents of one day only, however long the
+    history is.
+    """
+    good = snapshots.where(document(F.col("content")).isNotNull()).select("snapshot_at").distinct()
+    until = F.lead("snapshot_at").over(Window.orderBy("snapshot_at"))
+    spans = materialize(good.select("snapshot_at", until.alias("_until")))
+    last = spans.agg(F.to_date(F.max("snapshot_at"))).first()[0]
+    if last is None:
+        return rows.withColumn("snapshot_at", F.lit(None).cast("timestamp"))
+    days = F.sequence(F.to_date("snapshot_at"), F.to_date(F.coalesce("_until", "snapshot_at")))
+    spans = spans.withColumn("_day", F.explode(days))
+    at = F.col(time)
+    inside = (at >= F.col("snapshot_at")) & (F.col("_until").isNull() | (at < F.col("_until")))
+    day = F.least(F.to_date(at), F.lit(last))
+    return rows.join(spans, (day == F.col("_day")) & inside, "left").select(*rows.columns, "snapshot_at")
+
+
 def reloads(snapshots: DataFrame) -> DataFrame:
     """Which snapshot is in force after each reload: one row per
     (snapshot_at, project) of the document in force then."""
@@ -118,7 +163,7 @@ def reloads(snapshots: DataFrame) -> DataFrame:
 
 
 def rule_errors(snapshots: DataFrame) -> DataFrame:
-    """Unusable snapshots and rule lines: bad_document, no_comma, bad_regex, bad_address."""
+    """Unusable snapshots and rule lines: bad_document, no_comma, bad_regex, bad_replacement, bad_address."""
     doc = document(F.col("content"))
     bad_docs = snapshots.where(doc.isNull()).select(
         "snapshot_at",
@@ -143,6 +188,8 @@ def rule_errors(snapshots: DataFrame) -> DataFrame:
         "uriPathRules",
         lambda r: F.when(~r.contains(","), F.lit("no_comma")).when(
             ~compiles(F.substring(r, F.instr(r, ",") + 1, 1 << 30)), F.lit("bad_regex")
+        ).when(
+            ~fits(F.substring_index(r, ",", 1), F.substring(r, F.instr(r, ",") + 1, 1 << 30)), F.lit("bad_replacement")
         ),
     )
     ua = line_rows("excludedUa", lambda r: F.when(~compiles(r), F.lit("bad_regex")))
@@ -159,21 +206,21 @@ def rule_errors(snapshots: DataFrame) -> DataFrame:
     return bad_docs.unionByName(path).unionByName(ua).unionByName(ip)
 
 
-def with_rule_ranges(settings: DataFrame) -> DataFrame:
+def with_rule_ranges(settings: DataFrame, keys: Sequence[str] = ("project",)) -> DataFrame:
     """Add excluded_ranges: the address ranges of the usable excluded_ip rules.
 
     Rules are exploded to rows (the settings table is small), converted
-    once, and gathered back per project in rule order.
+    once, and gathered back per project (or other ``keys``) in rule order.
     """
-    rules = settings.select("project", F.posexplode("excluded_ip").alias("pos", "rule"))
+    rules = settings.select(*keys, F.posexplode("excluded_ip").alias("pos", "rule"))
     ranges = (
-        rules.select("project", "pos", rule_range(F.col("rule")).alias("r"))
+        rules.select(*keys, "pos", rule_range(F.col("rule")).alias("r"))
         .where(F.col("r.family").isNotNull())
-        .groupBy("project")
+        .groupBy(*keys)
         .agg(F.array_sort(F.collect_list(F.struct("pos", "r"))).alias("_rs"))
-        .select("project", F.transform("_rs", lambda x: x["r"]).alias("excluded_ranges"))
+        .select(*keys, F.transform("_rs", lambda x: x["r"]).alias("excluded_ranges"))
     )
     empty = F.array().cast("array<struct<family:int,start_hex:string,end_hex:string>>")
-    return settings.join(ranges, "project", "left").withColumn(
+    return settings.join(ranges, list(keys), "left").withColumn(
         "excluded_ranges", F.coalesce(F.col("excluded_ranges"), empty)
     )

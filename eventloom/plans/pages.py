@@ -9,6 +9,8 @@ from ..functions.addresses import in_ranges, ipv4_prefix_text, ipv6_prefix_text,
 from ..functions.times import local_date
 from ..operators import enrich, reports, sessions, settings as st, urls
 from ..operators.reports import estimate_distinct
+from ..schemas import DEFAULT_TZ
+from ..sources import event_table
 
 
 def _views(spark: SparkSession, tables: str) -> DataFrame:
@@ -274,12 +276,32 @@ def resolve_new_addresses(views: DataFrame, known: DataFrame, ranges, overrides,
     return resolved.where(F.col("geo_hit")).select("client_ip", "country", "province", "city")
 
 
+def reprocess_page_views(spark: SparkSession, tables: str) -> DataFrame:
+    """Past page views cleaned with the project settings that were in force when each was viewed."""
+    snapshots = catalog.table(spark, tables, "project_settings")
+    views = st.with_snapshot(_views(spark, tables), snapshots, "viewed_at")
+    parsed = views.withColumn("_addr", parse_address(F.col("client_ip")))
+    attached = enrich.attach_settings(parsed, st.all_settings(snapshots), version="snapshot_at")
+    return attached.where(~agent_excluded() & ~address_excluded()).select(
+        "view_id",
+        "viewed_at",
+        "snapshot_at",
+        "settings_project",
+        urls.page_path(F.col("url"), *_rules()).alias("page_path"),
+        urls.strip_params(F.col("url"), F.col("excluded_url_params"), *_rules()).alias("page_key"),
+        urls.search_term(F.col("url"), F.col("searchword_keys")).alias("search_term"),
+    )
+
+
 def refresh_ip_region_cache(spark: SparkSession, tables: str) -> DataFrame:
-    """The address cache after resolving every new address of the page views."""
+    """Stores the address cache and every new address of the page views; returns it as stored."""
     ranges, overrides, names = _dims(spark, tables)
     known = catalog.table(spark, tables, "ip_regions").select("client_ip", "country", "province", "city")
     new = resolve_new_addresses(_views(spark, tables), known, ranges, overrides, names)
-    return known.unionByName(new)
+    cache = catalog.work_dir(spark, "ip-regions")
+    event_table.write_keyed(known, cache, -1)
+    event_table.write_keyed(new, cache, 0)
+    return spark.read.schema(known.schema).parquet(cache).select(*known.columns)
 
 
 def dimensions(spark: SparkSession, tables: str) -> dict:
@@ -317,8 +339,17 @@ def enrich_views(views: DataFrame, dims: dict) -> DataFrame:
 
 
 def enrich_page_views(spark: SparkSession, tables: str) -> DataFrame:
-    """Every kept page view cleaned and enriched in one pass."""
-    return enrich_views(_views(spark, tables), dimensions(spark, tables))
+    """Cleans and enriches every kept page view in one pass and stores it by view day; returns what is stored."""
+    path = catalog.work_dir(spark, "enriched-views")
+    rows = enrich_views(_views(spark, tables), dimensions(spark, tables))
+    write_views(rows, path, 0)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_views(rows: DataFrame, path: str, batch_id: int, tz: str = DEFAULT_TZ) -> None:
+    """Store enriched views in a folder per view day, once per batch."""
+    day = F.date_format(local_date(F.col("viewed_at"), tz), "yyyyMMdd")
+    event_table.write_keyed(rows.withColumn("view_day", day), path, batch_id, partition_by=("view_day",))
 
 
 # ------------------------------------------------ reference SQL (DuckDB)

@@ -7,6 +7,7 @@ no shuffle.  Loads, quarantine and counters are views of that staged frame.
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +16,8 @@ from ..catalog import spread
 from ..functions.jsonvalues import blank
 from ..functions.times import local_date_of_millis
 from ..operators import envelopes, events, payloads, people
-from ..schemas import DEFAULT_PARAM_KEYS, DEFAULT_TZ, EVENT_COLUMNS, EVENT_TABLE_COLUMNS
+from ..schemas import DEFAULT_PARAM_KEYS, DEFAULT_TZ, EVENT_COLUMNS
+from ..sources import event_table
 
 REJECT_COLUMNS = ["message_id", "event_pos", "stage", "reason", "value"]
 
@@ -178,18 +180,37 @@ def conform_events(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def ingest_topic_messages(spark: SparkSession, tables: str) -> DataFrame:
-    """Event-table rows of every valid event in the topic, not deduplicated."""
-    return loaded_events(stage_messages(_messages(spark, tables))).select(*EVENT_TABLE_COLUMNS)
+    """Loads the whole topic into an event table; returns its rows, which aren't deduplicated."""
+    root = catalog.work_dir(spark, "topic-load")
+    load_messages(catalog.table(spark, tables, "topic_messages"), root)
+    return event_table.read_events(spark, f"{root}/events")
+
+
+def load_messages(messages: DataFrame, root: str) -> None:
+    """Append valid events to ``root``/events, rejects to ``root``/rejects and counts to ``root``/counters.
+
+    Messages are parsed once for all three.
+    """
+    staged = stage_messages(messages).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        event_table.write_events(loaded_events(staged), f"{root}/events")
+        event_table.write_keyed(rejects(staged), f"{root}/rejects", 0)
+        event_table.write_keyed(counters(messages, staged), f"{root}/counters", 0)
+    finally:
+        staged.unpersist()
 
 
 def message_rejects(spark: SparkSession, tables: str) -> DataFrame:
-    """Every rejected message, element or event with its stage and reason."""
-    return rejects(stage_messages(_messages(spark, tables)))
+    """Puts every rejected message, element or event into quarantine with stage and reason; returns them."""
+    path = catalog.work_dir(spark, "rejects")
+    found = rejects(stage_messages(catalog.table(spark, tables, "topic_messages")))
+    event_table.write_keyed(found, path, 0)
+    return spark.read.schema(found.schema).parquet(path).select(*REJECT_COLUMNS)
 
 
 def ingest_counters(spark: SparkSession, tables: str) -> DataFrame:
     """Counts of one load: consumed, written, and rejects by stage and reason."""
-    messages = _messages(spark, tables)
+    messages = catalog.table(spark, tables, "topic_messages")
     return counters(messages, stage_messages(messages))
 
 
@@ -197,7 +218,7 @@ def daily_event_users(spark: SparkSession, tables: str) -> DataFrame:
     """Deduplicated events and distinct users per local day and event name."""
     from ..operators.table import latest_values
 
-    return daily_users(latest_values(ingest_topic_messages(spark, tables)))
+    return daily_users(latest_values(loaded_events(stage_messages(catalog.table(spark, tables, "topic_messages")))))
 
 
 def stale_cause(max_delay_ms: int = 60000):

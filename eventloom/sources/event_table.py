@@ -302,7 +302,7 @@ def append_batch(spark: SparkSession, rows: DataFrame, path: str, batch_id: int,
     _install(spark, path, staged, tag)
 
 
-def write_keyed(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", partition_by=()) -> None:
+def write_keyed(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet", partition_by=(), options=None) -> None:
     """Write a micro-batch side output under ``batch=<id>``, once per batch id.
 
     The attempt writes to a staging folder of its own; then each of its
@@ -315,7 +315,7 @@ def write_keyed(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
     staged = f"{path.rstrip('/')}/_incoming/batch-{batch_id}-{attempt}"
     rows.withColumn("batch", F.lit(batch_id)).write.mode("errorifexists").partitionBy(
         *partition_by, "batch"
-    ).format(fmt).save(staged)
+    ).format(fmt).options(**(options or {})).save(staged)
     fs, jvm = _fs(rows.sparkSession, path)
     Path = jvm.org.apache.hadoop.fs.Path
 
