@@ -56,7 +56,9 @@ def _before_space(data: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts with a vocabulary file of the tokenizers library; special tokens' names are ordinary text.
+    """Encodes texts with a vocabulary file of the tokenizers library, as that does.
+
+    A special token's name in a text becomes its id.
 
     Works for byte-level BPE that splits words from punctuation first, and
     either keeps white space, with the last of it before a word, or drops it.
@@ -68,7 +70,8 @@ class Encoder:
         from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        names = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.apart = "(?i)" + "|".join([_WIDE_SPACE, *names])
         self.size = self.tokenizer.get_vocab_size()
         self.keeps_space = bool(self._whole([" "])[0])
         self.lower = self._whole(["A"]) == self._whole(["a"])
@@ -117,7 +120,7 @@ class Encoder:
         if self.count > _PIECES:
             self._forget()
         texts = texts.fill_null("")
-        apart = np.flatnonzero(pc.match_substring_regex(texts, _WIDE_SPACE).to_numpy(False))
+        apart = np.flatnonzero(pc.match_substring_regex(texts, self.apart).to_numpy(False))
         if self.keeps_space:
             words = words_of(texts, separators=np.zeros(256, bool), cuts=_before_space)
         else:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +17,9 @@ import pyarrow as pa
 #: Bytes of text hashed at once; the arrays beside them take about forty times as much.
 CHUNK_BYTES = 1 << 20
 
+#: Longer words get a cryptographic hash, as the quick one is the same for some words of over a thousand letters.
+LONG_WORD = 255
+
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -119,6 +123,9 @@ def words_of(texts: pa.Array, fold: bool = False, separators: np.ndarray = SPACE
     total = np.zeros(n + 1, np.uint64)
     np.cumsum((_FOLDED if fold else _PLAIN)[data] * _powers[:n], out=total[1:])
     hashes = mix((total[end] - total[start]) * _inverses[start])
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        word = data[start[i] : end[i]].tobytes()
+        hashes[i] = int.from_bytes(blake2b(word.lower() if fold else word, digest_size=8).digest(), "little")
     first = np.searchsorted(start, offsets)
     return Words(hashes, np.repeat(np.arange(len(offsets) - 1), np.diff(first)), start, end, first, data, offsets)
 

@@ -21,12 +21,15 @@ SCHEMA = "doc_id long, text string"
 
 def made_up_texts(n):
     rng = random.Random(n)
-    return ["".join(rng.choices(PARTS, k=rng.randrange(15))) for _ in range(n)] + [None, "", " "]
+    one, other = "a", "b"
+    for _ in range(11):  # two words of 2048 letters that plain polynomial hashes can't tell apart
+        one, other = one + other, other + one
+    made = ["".join(rng.choices(PARTS, k=rng.randrange(15))) for _ in range(n)]
+    return [*made, None, "", " ", one, other, f"{other} {one}", "x<|EndOfText|>y"]
 
 
 def expected_ids(name, texts):
     plain = Tokenizer.from_file(vocabulary(name))
-    plain.encode_special_tokens = True
     return [x.ids for x in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
