@@ -5,7 +5,7 @@ from __future__ import annotations
 from random import Random
 
 #: Stands at the beginning of each block of the main text.
-MARK = ""
+MARK = "\ue000"
 
 #: For each part of a page its usual elements, its usual names and words that are typical of it.
 PARTS = {
