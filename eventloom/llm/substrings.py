@@ -152,10 +152,14 @@ def _cut(batch: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 
 def row_key() -> list[Column]:
-    """What names a row of documents: its ``doc_id``, null as the smallest, and its text's checksum."""
+    """What names a row of documents: its ``doc_id``, null as the smallest, and its text's checksum.
+
+    Rows without a ``doc_id`` have only their text to tell them apart, so theirs is twice as wide.
+    """
+    text = F.coalesce("text", F.lit(""))
     return [
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("crc"),
+        F.when(F.col("doc_id").isNull(), F.xxhash64(text)).otherwise(F.crc32(text)).alias("crc"),
     ]
 
 

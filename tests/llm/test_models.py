@@ -58,6 +58,53 @@ def test_word_counts_and_normalised_model(spark):
     assert np.allclose([r.base_score for r in rows], [base("a", "b", "a", "end"), base("end"), base("c", "end"), base("c", "end")])
 
 
+def test_language_model_equals_brute_force(spark, monkeypatch):
+    # few words at hand, so that most are looked up, also several in a row
+    monkeypatch.setattr(language_model, "AT_HAND", 12)
+    monkeypatch.setattr(language_model, "WORDS", 6)
+    monkeypatch.setattr(language_model, "CLASSES", 4)
+    rng = random.Random(3)
+    kinds = [[f"{k}{i}" for i in range(25)] for k in "abc"]  # words of one kind follow those of the one before
+    text = lambda: " ".join(min(rng.choices(kinds[i % 3], k=3)) for i in range(rng.randrange(40)))
+    train = spark.createDataFrame([(text(),) for _ in range(150)], "text string")
+    texts = [text() for _ in range(20)] + [None, "", "a1 never seen A2 B3 b24 b24 b24 b24", "new new new new", "c24 " * 9]
+    ids = [*range(len(texts)), None, None, 3]
+    texts += ["b7 a24 a24", "c9 a23", texts[3]]  # two texts without an id, and a repeated row
+    model = language_model.learn(train)
+    hashed = lambda text: language_model._tokens(language_model.pa.record_batch([language_model.pa.array([text])], names=["text"]))
+    known = {int(w): (int(n), int(k)) for w, n, k in zip(model.frequent.view(np.int64), model.times, model.classes)}
+    assert 0 < len(known) <= 13
+    known |= {r.word: (r.n, r["class"]) for r in model.others.collect()}
+    assert sum(n for n, _ in known.values()) == model.total and len(known) == model.distinct
+    mass = np.ones(language_model.CLASSES)
+    for n, k in known.values():
+        mass[k] += n + 1
+    assert np.allclose(10**model.mass, mass) and np.allclose((10**model.step).sum(1), 1)
+
+    def brute(text):
+        before, score = known[int(language_model.END)][1], 0
+        hashes, _, ending = hashed(text)
+        for h, e in zip(hashes.view(np.int64), ending):
+            n, k = known.get(int(h), (0, model.endings[e]))
+            score += model.step[before, k] + np.log10((n + 1) / mass[k])
+            before = k
+        return score
+
+    docs = spark.createDataFrame(list(zip(ids, texts)), "doc_id long, text string")
+    got = language_model.score(docs, model).collect()
+    name = lambda i, score: (-1 if i is None else i, round(score, 6))
+    assert sorted(name(r.doc_id, r.score) for r in got) == sorted(name(i, brute(t)) for i, t in zip(ids, texts))
+    assert sum(r.score for r in got if (r.doc_id or 99) < 20) > sum(r.base_score for r in got if (r.doc_id or 99) < 20)
+
+
+def test_language_model_of_no_texts(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    model = language_model.learn(none)
+    assert language_model.score(none, model).count() == 0
+    row = language_model.score(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), model).first()
+    assert (row.n_tokens, row.n_known, row.base_score) == (3, 0, 0) and np.isfinite(row.score)
+
+
 def test_search_finds_what_brute_force_finds(spark):
     m = np.random.default_rng(0).normal(size=(600, 16)).round(3)
     m[50:60] = m[0]
