@@ -3,10 +3,11 @@
 import hashlib
 import random
 import re
+import zlib
 
 from pyspark.sql import Row
 
-from eventloom.llm.substrings import remove_repeats, repeated_span_report
+from eventloom.llm.substrings import remove_repeats, repeated_span_report, row_key
 
 SCHEMA = "doc_id long, text string"
 
@@ -60,3 +61,12 @@ def test_other_columns_pass_and_clean_texts_stay(spark):
 
 def test_empty_table(spark):
     assert repeated_span_report(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_rows_without_an_id_are_told_apart(spark):
+    seen, i = {}, 0
+    while (crc := zlib.crc32(f"text {i * i}".encode())) not in seen:  # two texts with the same checksum
+        seen[crc] = f"text {i * i}"
+        i += 1
+    docs = spark.createDataFrame([(None, seen[crc]), (None, f"text {i * i}"), (None, None)], "doc_id long, text string")
+    assert docs.select(*row_key()).distinct().count() == 3
