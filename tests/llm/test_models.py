@@ -24,8 +24,9 @@ def made_up(spark):
 
 
 def accuracy(scored, labels, column, label):
-    rows = scored.join(labels.where("doc_id % 2 = 1 or doc_id % 8 = 0"), "doc_id").collect()
-    return sum((r[column] >= 0.5) == r[label] for r in rows) / len(rows)
+    unseen = labels.where("doc_id % 2 = 1 or doc_id % 8 = 0").selectExpr("doc_id", f"{label} as expected")
+    rows = scored.join(unseen, "doc_id").collect()
+    return sum((r[column] >= 0.5) == r.expected for r in rows) / len(rows)
 
 
 def test_classifiers_on_held_out_rows(spark):
@@ -39,6 +40,31 @@ def test_classifiers_on_held_out_rows(spark):
     assert scored.count() == docs.count() and accuracy(scored, labels, "quality", "quality") > 0.9
 
 
+def test_quality_tells_words_from_random_letters(spark):
+    rng = random.Random(5)
+    letters = lambda n: "".join(rng.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(n))
+    words = [letters(rng.randrange(2, 9)) for _ in range(300)]
+    rows = []
+    for i in range(400):
+        text = [rng.choice(words) for _ in range(60)]
+        # every other text is made up of random letters, in words of the same lengths
+        rows.append((i, " ".join(text if i % 2 else [letters(len(w)) for w in text]).capitalize() + ".", i % 2))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    voters = quality.learn(docs.where("doc_id < 200").select("text", "label"))
+    scored = quality.score_quality(docs.where("doc_id >= 200"), voters).collect()
+    assert sum((r.quality >= 0.5) == r.label for r in scored) >= 0.95 * len(scored) == 190
+
+
+def test_quality_without_labels_or_texts(spark):
+    docs = spark.createDataFrame([(1, None), (2, ""), (3, "some words")], "doc_id long, text string")
+    none = quality.learn(spark.createDataFrame([], "text string, label int"))
+    assert [r.quality for r in quality.score_quality(docs, none).collect()] == [0.5] * 3
+    one = quality.learn(spark.createDataFrame([("some words", 1), ("!!", 0)], "text string, label int"))
+    scores = {r.doc_id: r.quality for r in quality.score_quality(docs, one).collect()}
+    assert scores[1] == scores[2] == 0.5 < scores[3]
+    assert quality.score_quality(docs.limit(0), one).count() == 0
+
+
 def test_grammar_weighs_constructions(spark):
     model = toxicity.learn(labelled_texts(*made_up(spark), "toxic", 0))  # no labels at all
     texts = ["you idiot", "idiot", "not an idiot", "he said idiot", "I will kill you", "a clean text", None]
