@@ -2,8 +2,8 @@
 
 Neighbours of neighbours are likely neighbours.  Every vector starts with a few
 from blocks of vectors that lie together along random directions; then, round
-by round, the neighbours of each vector are compared with one another, and each
-keeps the best it has met, until few of them change.  A query walks the graph:
+by round, the neighbours of each vector are compared with one another, unless
+neither is new there, and each keeps the best it has met, until few change.  A query walks the graph:
 from the best of some fixed entry points it goes on to the neighbours of the
 best vectors so far, until it has followed all that it keeps.
 
@@ -116,18 +116,35 @@ def _block(rows: pa.Table) -> pa.RecordBatch:
 
 
 def _descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compares what surrounds each vector; a vector that many others point to is taken in parts."""
-    for rows in _groups(batches, ["centre"]):
+    """Compares what surrounds each vector, but for pairs that have met there before."""
+    for rows in _groups(batches, ["centre", "part"]):
         node, least, m = rows.column("node").to_numpy(), rows.column("least").to_numpy(), _matrix(rows.column("code"))
         m /= np.maximum(np.linalg.norm(m, axis=1, keepdims=True), 1e-9)
-        out = []
-        for a, b in zip((bounds := _bounds(rows, ["centre"]))[:-1], bounds[1:]):
-            for i in range(a, b, BLOCK):
-                s = slice(i, min(b, i + BLOCK))
-                out.append(_pairs(node[s], m[s] @ m[s].T, least[s] + 1e-6, FOUND))
+        old, out = ~rows.column("new").to_numpy(), []
+        for a, b in zip((bounds := _bounds(rows, ["centre", "part"]))[:-1], bounds[1:]):
+            near = m[a:b] @ m[a:b].T
+            near[np.ix_(old[a:b], old[a:b])] = -2
+            out.append(_pairs(node[a:b], near, least[a:b] + 1e-6, FOUND))
         yield pa.Table.from_batches(out).combine_chunks().to_batches()[0] if sum(x.num_rows for x in out) else out[0]
 
 
+def _surroundings(known: DataFrame, turn: int) -> DataFrame:
+    """What surrounds each vector with a new neighbour: those it points to and those that point to it.
+
+    Where these are more than ``BLOCK``, they are dealt to parts, differently in
+    each turn, so that no task holds all that point to one vector.  Those that
+    meet in such a part may not have met before, so all of them count as new.
+    """
+    # each pair once, whoever points to whom, then both ways
+    pairs = known.groupBy(F.least("node", "to").alias("a"), F.greatest("node", "to").alias("b")).agg(F.max("new").alias("new"))
+    way = lambda centre, node: F.struct(F.col(centre).alias("centre"), F.col(node).alias("node"), "new")
+    around = pairs.select(F.inline(F.array(way("a", "b"), way("b", "a"))))
+    parts = F.ceil(F.count("*") / BLOCK)
+    sizes = around.groupBy("centre").agg(parts.alias("parts"), F.max("new").alias("any")).where("any")
+    part = F.pmod(F.xxhash64("node", F.lit(turn)), "parts")
+    return around.join(sizes, "centre").select("centre", part.alias("part"), "node", (F.col("new") | (F.col("parts") > 1)).alias("new"))
+
+
 _PAIR = "node long, to long, near float"
 
 
@@ -145,17 +162,15 @@ def build_index(vectors: DataFrame) -> Index:
     ordered = places.mapInArrow(_orders, "way long, key double, node long, code binary")
     pairs = ordered.repartitionByRange("way", "key", "node").sortWithinPartitions("way", "key", "node").mapInArrow(_first, _PAIR)
     known = materialize(_best(pairs.groupBy("node", "to").agg(F.max("near").alias("near")), "node", DEGREE))
-    size = places.count()
+    known, size, turn = known.withColumn("new", F.lit(True)), places.count(), 0
     while True:
         least = known.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("near")).otherwise(F.lit(-1.5)).cast("float").alias("least"))
-        around = known.select(F.col("node").alias("centre"), F.col("to").alias("node")).union(known.select(F.col("to").alias("centre"), "node")).distinct()
-        around = around.join(places.join(least, "node"), "node").select("centre", "node", "least", "code")
-        found = around.repartition("centre").sortWithinPartitions("centre", "node").mapInArrow(_descend, _PAIR)
-        both = known.select("node", "to", "near", F.lit(False).alias("new")).unionByName(found.withColumn("new", F.lit(True)))
+        around = _surroundings(known, turn).join(places.join(least, "node"), "node").select("centre", "part", "node", "new", "least", "code")
+        found = around.repartition("centre", "part").sortWithinPartitions("centre", "part", "node").mapInArrow(_descend, _PAIR)
+        both = known.withColumn("new", F.lit(False)).unionByName(found.withColumn("new", F.lit(True)))
         merged = both.groupBy("node", "to").agg(F.max("near").alias("near"), F.min("new").alias("new"))
-        best = materialize(_best(merged, "node", DEGREE))
-        known = best.drop("new")
-        if best.where("new").count() <= CHANGED * DEGREE * size:
+        known, turn = materialize(_best(merged, "node", DEGREE)), turn + 1
+        if known.where("new").count() <= CHANGED * DEGREE * size:
             break
     return Index(places, known.select("node", "to"), members)
 
