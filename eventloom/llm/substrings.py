@@ -29,6 +29,9 @@ from eventloom.llm.wordhash import Words, chunks, mix, signed, words_of
 _SPANS = "key long, span long, id long"
 _CRC, _LO, _N = 39, 11, 1
 _ALL = -1
+#: Rows without a ``doc_id`` have ids up to this one, which hold further bits of their text's hash.  In the
+#: order of documents they are equal.
+_NO_ID = -(1 << 63) + (1 << 39) - 1
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -83,8 +86,9 @@ def _spans(batch: pa.RecordBatch, length: int, window: int) -> pa.RecordBatch |
     key, row = hashes[chosen[first]], words.row[at[first]]
     lo = at[first] - words.first[row]
     ids = batch.column("id").to_numpy(False)[row]
-    order = np.lexsort((lo, ids, key))
-    k, i, p = key[order], ids[order], lo[order]
+    rank = np.maximum(ids, _NO_ID)
+    order = np.lexsort((lo, rank, key))
+    k, i, p = key[order], rank[order], lo[order]
     same = np.zeros(len(k), bool)
     same[1:] = k[1:] == k[:-1]
     begins = np.maximum.accumulate(np.where(same, 0, np.arange(len(k))))
@@ -95,8 +99,8 @@ def _spans(batch: pa.RecordBatch, length: int, window: int) -> pa.RecordBatch |
     crc = batch.column("crc").to_numpy(False)[row][order]
     span = crc << _CRC | p << _LO | n[order] << _N | known
     back = np.argsort(order)  # rows in the order of the texts take half the space when exchanged
-    key = np.where(later, mix(i.view(np.uint64)), k)[back]
-    return pa.record_batch([signed(key), pa.array(span[back]), pa.array(i[back])], names=["key", "span", "id"])
+    key = np.where(later, mix(ids[order].view(np.uint64)), k)[back]
+    return pa.record_batch([signed(key), pa.array(span[back]), pa.array(ids)], names=["key", "span", "id"])
 
 
 def _repeated(docs: DataFrame, length: int, window: int) -> DataFrame:
@@ -112,7 +116,7 @@ def _repeated(docs: DataFrame, length: int, window: int) -> DataFrame:
     if length < window:
         found = found.withColumn("again", known | (F.count("*").over(group) > 1))
     else:
-        place = F.struct("id", F.shiftright("span", _LO).bitwiseAND((1 << 28) - 1).alias("lo"))
+        place = F.struct(F.greatest("id", F.lit(_NO_ID)).alias("id"), F.shiftright("span", _LO).bitwiseAND((1 << 28) - 1).alias("lo"))
         found = found.withColumn("again", known | (place > F.min(place).over(group)))
     return (
         found.where("again")
@@ -185,12 +189,15 @@ def remove_repeats(docs: DataFrame, window: int = 20, shortest: int = 5) -> Data
     names = [f"c{i}" for i in range(len(docs.columns))]  # other columns may have any name
     place = docs.columns.index("text")
     plain = docs.select(*row_key(), *[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)])
+    further = F.lit(-(1 << 63)) + F.shiftrightunsigned("crc", 25)
+    plain = plain.withColumn("id", F.when(F.col("id") == -(1 << 63), further).otherwise(F.col("id")))
     plain = plain.withColumn("crc", F.col("crc").bitwiseAND((1 << 24) - 1)).withColumnRenamed(names[place], "text")
     names[place] = "text"
     # all windows of a copy start earlier, in the first document with its text
     same = plain.where(F.col("text").isNotNull()).select(F.xxhash64("text").alias("same"), "id", "crc")
-    first = same.groupBy("same").agg(F.min("id").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = same.join(first, "same").where("id > first").select("id", "crc").distinct()
+    rank = F.greatest("id", F.lit(_NO_ID))
+    first = same.groupBy("same").agg(F.min(rank).alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = same.join(first, "same").where(rank > F.col("first")).select("id", "crc").distinct()
     left = None
     for length in lengths:  # all columns go along, so that every level reads the same exchange of the texts
         left = _repeated(plain if left is None else plain.join(left, ["id", "crc"]), length, window)

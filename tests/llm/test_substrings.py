@@ -6,6 +6,7 @@ import re
 import zlib
 
 from pyspark.sql import Row
+from xxhash import xxh64_intdigest
 
 from eventloom.llm.substrings import remove_repeats, repeated_span_report, row_key
 
@@ -70,3 +71,19 @@ def test_rows_without_an_id_are_told_apart(spark):
         i += 1
     docs = spark.createDataFrame([(None, seen[crc]), (None, f"text {i * i}"), (None, None)], "doc_id long, text string")
     assert docs.select(*row_key()).distinct().count() == 3
+
+
+def test_repeats_of_rows_without_an_id_are_cut_from_the_right_row(spark):
+    # texts without an id whose hashes end alike: one repeats a passage further down, the other is clean
+    passage = " ".join(f"p{i}" for i in range(20))
+    clean = " ".join(f"c{i}" for i in range(60))
+    ends, i = {}, 0
+    while True:
+        repeats, other = f"r{i} {passage} and {passage}", f"{clean} {i}"
+        ends.setdefault(xxh64_intdigest(repeats, 42) & 0xFFFFFF, repeats)
+        if (found := ends.get(xxh64_intdigest(other, 42) & 0xFFFFFF)) is not None:
+            break
+        i += 1
+    rows = [(None, found), (None, other), (None, None), (None, passage), (4, "x " + passage)]
+    got = sorted((tuple(r) for r in repeated_span_report(spark.createDataFrame(rows, SCHEMA)).collect()), key=repr)
+    assert got == brute_force(rows)
