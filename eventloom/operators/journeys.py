@@ -1,4 +1,4 @@
-"""What users do over time: sequences of steps, and coming back week after week.
+"""What users do over time: sequences of steps, visits that lead to a purchase, and coming back week after week.
 
 A user is a distinct_id within an app_id.  Some ids are shared by very many
 events, so no step sorts or gathers all events of one user in a task.
@@ -72,3 +72,44 @@ def retention_cohorts(events: DataFrame) -> DataFrame:
     return active.select(
         "app_id", "cohort_week", "week_number", size.alias("cohort_users"), "active_users", (F.col("active_users") / size).alias("retention")
     )
+
+
+#: Kinds of traffic source that can take the credit for a conversion.
+CREDITED = ("search", "social", "external")
+
+
+def attribute_conversions(conversions: DataFrame, visits: DataFrame, within_days: int) -> DataFrame:
+    """Adds to each conversion the kind, source and time (visited_at) of the visit that last brought the user in.
+
+    ``visits`` (app_id, distinct_id, time, kind, source) counts where the kind is
+    one of ``CREDITED``, up to the instant of the conversion and at most
+    ``within_days`` times 24 hours before it.  At one instant the smaller kind,
+    then the smaller source counts.  Conversions without a visit are 'direct'.
+
+    The latest visit is looked for within the conversion's hour first and then
+    among whole hours, of which a user has no more than the table spans.
+    """
+    at = F.unix_micros("time")
+    hour = F.floor(F.col("at") / _HOUR).alias("hour")
+    latest = (
+        visits.where(F.col("kind").isin(*CREDITED))
+        .groupBy(*_USER, at.alias("at"))
+        .agg(F.min(F.struct("kind", "source")).alias("origin"))
+        .select(*_USER, "at", hour, F.struct("at", "origin").alias("visit"))
+    )
+    bought = conversions.withColumn("at", at).select(*_USER, "at", hour, F.struct(*conversions.columns).alias("row"))
+    within = Window.partitionBy(*_USER, "hour").orderBy("at").rangeBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy(*_USER).orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    rows = bought.unionByName(latest, allowMissingColumns=True).withColumn("same_hour", F.max("visit").over(within))
+    hours = rows.groupBy(*_USER, "hour").agg(F.max("visit").alias("visit"))
+    hours = hours.select(*_USER, "hour", F.max("visit").over(before).alias("hours_before"))
+    found = F.coalesce("same_hour", "hours_before")
+    credited = rows.where("row is not null").join(hours, [*_USER, "hour"], "left").select(
+        "row.*", F.when(F.col("at") - found["at"] <= within_days * 24 * _HOUR, found).alias("visit")
+    )
+    return credited.select(
+        *conversions.columns,
+        F.coalesce("visit.origin.kind", F.lit("direct")).alias("kind"),
+        F.coalesce("visit.origin.source", F.lit("")).alias("source"),
+        F.timestamp_micros("visit.at").alias("visited_at"),
+    )

@@ -99,6 +99,27 @@ def app_daily_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def collection_gaps(events: DataFrame, days: int, share: float) -> DataFrame:
+    """Days on which an application has fewer events than ``share`` times its usual number.
+
+    Usual is the median of the ``days`` calendar days before; days with fewer
+    before them aren't judged.  An application's calendar runs from its first day
+    to the last of all ``events``, and a day without events counts as 0.
+    """
+    daily = events.groupBy("app_id", "event_date").agg(F.count("*").alias("events"))
+    last = daily.agg(F.max("event_date").alias("last"))  # a single row
+    spans = daily.groupBy("app_id").agg(F.min("event_date").alias("first")).join(F.broadcast(last))
+    calendar = spans.select("app_id", F.explode(F.sequence("first", "last")).alias("event_date"))
+    filled = calendar.join(daily, ["app_id", "event_date"], "left").fillna(0, ["events"])
+    by_day = Window.partitionBy("app_id").orderBy("event_date")
+    before = by_day.rowsBetween(-days, -1)
+    return (
+        filled.withColumns({"usual": F.percentile("events", 0.5).over(before), "_before": F.count("*").over(before)})
+        .where((F.col("_before") == days) & (F.col("events") < share * F.col("usual")))
+        .select("app_id", "event_date", "events", "usual")
+    )
+
+
 def app_version_daily_users(events: DataFrame) -> DataFrame:
     """Users per version and their share of the app's users that day."""
     per_version = events.groupBy("event_date", "app_id", "app_version").agg(

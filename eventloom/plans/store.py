@@ -10,7 +10,8 @@ from .. import catalog
 from ..operators import journeys, people, referrers, reports
 from ..operators.table import date_range, deduplicate, expire, latest_values
 from ..schemas import DEDUP_KEY, EVENT_TABLE_COLUMNS
-from ..sources import event_table
+from ..sources import archive, event_table, summaries
+from ..sources.topic import read_archive_text, write_archive
 from .topic import loaded_events
 from .uploads import replay_lines, stage_archive
 
@@ -135,6 +136,51 @@ def referrer_source_counts(spark: SparkSession, tables: str) -> DataFrame:
     return referrers.source_counts(events, catalog.table(spark, tables, "referrer_sources"))
 
 
+def attribute_conversions(spark: SparkSession, tables: str, event: str = "checkout", within_days: int = 30) -> DataFrame:
+    """Each conversion with the search engine, social site or other site that last brought the user in."""
+    bought = _deduped(spark, tables).where(F.col("event") == event)
+    web = latest_values(catalog.table(spark, tables, "web_events"))
+    visits = referrers.with_traffic_source(web, catalog.table(spark, tables, "referrer_sources"))
+    key = ["_track_id", "event_date", "distinct_id", "time", "app_id"]
+    return journeys.attribute_conversions(bought.select(*key), visits, within_days)
+
+
+def find_collection_gaps(spark: SparkSession, tables: str, days: int = 28, share: float = 0.5) -> DataFrame:
+    """Days on which an application sent far fewer events than usual, days without any included."""
+    return reports.collection_gaps(_deduped(spark, tables), days, share)
+
+
+def refresh_daily_activity(spark: SparkSession, tables: str, since_ms: int = 1798128000000) -> DataFrame:
+    """Bring a stored activity summary up to date with events that arrived since; returns the figures that changed."""
+    events = _store(spark, tables)
+    earlier = events.where(F.coalesce(F.col("arrival_received_ms") < since_ms, F.lit(True)))
+    path = catalog.work_dir(spark, "daily-activity")
+    summaries.start_summary(reports.app_daily_activity(latest_values(earlier)), path)
+    return refresh_activity(events, since_ms, path)
+
+
+def refresh_activity(events: DataFrame, since_ms: int, path: str) -> DataFrame:
+    """Refresh the summary of ``reports.app_daily_activity`` at ``path`` after arrivals from ``since_ms`` on.
+
+    Copies of an event share its date, so only dates of new arrivals can change:
+    only these are read again, and only those that differ are stored again.
+    Returns current and old figures of each changed date and application, 0 for
+    a group that is missing.  Running it again changes nothing.
+    """
+    spark = events.sparkSession
+    days = events.where(F.col("arrival_received_ms") >= since_ms).select("event_month", "event_date").distinct()
+    touched = events.join(days, ["event_month", "event_date"], "left_semi")
+    current = catalog.materialize(reports.app_daily_activity(latest_values(touched)))
+    stored = summaries.read_days(spark, path, current.schema).join(days, "event_date", "left_semi")
+    figures = ["events", "users", "devices"]
+    both = current.join(stored.withColumnsRenamed({f: f"old_{f}" for f in figures}), ["event_date", "app_id"], "full")
+    both = both.fillna(0, [*figures, *(f"old_{f}" for f in figures)])
+    differs = F.struct(*figures) != F.struct(*(f"old_{f}" for f in figures))
+    changes = catalog.materialize(both.where(differs))
+    summaries.replace_days(current.join(changes, "event_date", "left_semi"), path)
+    return changes
+
+
 # ------------------------------------------------------- storage upkeep
 
 
@@ -192,6 +238,16 @@ def erase_user_events(
     return event_table.read_events(spark, path)
 
 
+def erase_archived_events(
+    spark: SparkSession, tables: str, ids: Sequence[str] = ("5d0c9e2a-71b4-4f0e-9a3c-0b1e2d3f4a5b",)
+) -> DataFrame:
+    """Erase the given people's events from a stored copy of the archive and return the lines that are left."""
+    path = catalog.work_dir(spark, "erase-archive")
+    write_archive(catalog.spread(catalog.table(spark, tables, "archive_lines")), path, 0)
+    archive.erase_people(spark, path, ids)
+    return read_archive_text(spark, path).select("day", "line")
+
+
 def restore_lost_events(
     spark: SparkSession, tables: str, start_day: str | None = None, end_day: str | None = None
 ) -> DataFrame:

@@ -14,7 +14,7 @@ and ``superseded_files`` lists them for whoever manages the storage to delete.
 
 import datetime as dt
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +28,8 @@ from ..schemas import DEDUP_KEY, EVENT_TABLE, EVENT_TABLE_COLUMNS
 #: Part of the name of every file that this process writes to a table, and the month folders it made.
 _RUN = uuid.uuid4().hex[:12]
 _folders: set[str] = set()
+#: The ``batch=<id>`` folders that this process put in place.
+_batches: set[str] = set()
 
 
 def write_events(rows: DataFrame, path: str, extra: Sequence[str] = ()) -> list[str]:
@@ -98,21 +100,28 @@ def _move(fs, source, target) -> None:
         raise RuntimeError(f"could not move {source} to {target}")
 
 
+def _staged_files(fs, folder, name: str = "") -> list:
+    """Partition folders below ``folder``, each with the paths of its data files."""
+    entries = [(e.getPath(), e.isDirectory()) for e in fs.listStatus(folder)]
+    files = [p for p, is_folder in entries if not is_folder and p.getName().startswith("part-")]
+    out = [(name, files)] if name and files else []
+    for p, is_folder in entries:
+        if is_folder and "=" in p.getName():
+            out += _staged_files(fs, p, f"{name}/{p.getName()}".lstrip("/"))
+    return out
+
+
 def _install(spark: SparkSession, path: str, staged: str, prefix: str) -> list[str]:
-    """Move staged files into their month folders, under names that begin with ``prefix``."""
+    """Move staged files into their partition's folder, under names that begin with ``prefix``."""
     fs, jvm = _fs(spark, path)
     Path = jvm.org.apache.hadoop.fs.Path
     root, names = path.rstrip("/"), []
-    for month in fs.listStatus(Path(staged)):
-        folder = month.getPath().getName()
-        if not folder.startswith("event_month="):
-            continue
+    for folder, found in _staged_files(fs, Path(staged)):
         if fs.mkdirs(Path(f"{root}/{folder}")) and not fs.listStatus(Path(f"{root}/{folder}")):
             _folders.add(f"{root}/{folder}")
-        for f in fs.listStatus(month.getPath()):
-            if f.getPath().getName().startswith("part-"):
-                names.append(f"{folder}/{prefix}-{f.getPath().getName()}")
-                _move(fs, f.getPath(), Path(f"{root}/{names[-1]}"))
+        for f in found:
+            names.append(f"{folder}/{prefix}-{f.getName()}")
+            _move(fs, f, Path(f"{root}/{names[-1]}"))
     if _RUN in prefix:
         fs.delete(Path(staged), True)  # staged by this process; what is left are empty folders and markers
     return names
@@ -128,7 +137,7 @@ def _take_out(spark: SparkSession, path: str, names: Iterable[str], run: str) ->
         folders.add(f"{root}/{name.rpartition('/')[0]}")
         if not fs.exists(file):
             continue
-        if _RUN in file.getName():
+        if _RUN in file.getName() or f"{root}/{name.rpartition('/')[0]}" in _batches:
             fs.delete(file, False)
         else:
             _move(fs, file, Path(f"{root}/_replaced/{run}/{name}"))
@@ -146,7 +155,7 @@ def superseded_files(spark: SparkSession, path: str) -> list[str]:
         found = fs.listFiles(root, True)
         while found.hasNext():
             out.append(found.next().getPath().toString())
-    return sorted(f for f in out if f.endswith(".parquet"))
+    return sorted(f for f in out if f.endswith((".parquet", ".txt")) and "/_plan/" not in f)
 
 
 def _finish(spark: SparkSession, path: str, run: str) -> None:
@@ -178,27 +187,29 @@ def recover(spark: SparkSession, path: str) -> None:
             _finish(spark, path, plan.getPath().getName())
 
 
-def _rewrite(spark: SparkSession, path: str, files: dict[int, list[str]], transform, prefix: str = _COMPACT) -> None:
-    """Replace the given files, and no others, by their transformed rows."""
-    if not files:
-        return
+def replace_files(spark: SparkSession, path: str, names: list[str], stage: Callable[[str], None], prefix: str) -> None:
+    """Replace the given files, and no others, by those that ``stage`` writes into the folder it is given."""
     run = prefix + uuid.uuid4().hex[:20] + _RUN
-    root = path.rstrip("/")
-    plan = f"{root}/_rewrites/{run}"
-    names = [f"event_month={month}/{name}" for month, found in files.items() for name in found]
-    (
-        transform(read_files(spark, path, names))
-        .select(*EVENT_TABLE_COLUMNS)
-        .hint("rebalance", F.col("event_month"))
-        .sortWithinPartitions("event_month", *DEDUP_KEY)
-        .write.partitionBy("event_month")
-        .parquet(f"{plan}/rows")
-    )
+    plan = f"{path.rstrip('/')}/_rewrites/{run}"
+    stage(f"{plan}/rows")
     # Once this list is complete the rewrite counts as decided.
     spark.createDataFrame([(n,) for n in names], "value string").coalesce(1).write.text(f"{plan}/files")
     _finish(spark, path, run)
 
 
+def _rewrite(spark: SparkSession, path: str, files: dict[int, list[str]], transform, prefix: str = _COMPACT) -> None:
+    """Replace the given files of each month, and no others, by their transformed rows."""
+    if not files:
+        return
+    names = [f"event_month={month}/{name}" for month, found in files.items() for name in found]
+
+    def stage(folder: str) -> None:
+        rows = transform(read_files(spark, path, names)).select(*EVENT_TABLE_COLUMNS)
+        _stage(rows.hint("rebalance", F.col("event_month")), folder)
+
+    replace_files(spark, path, names, stage, prefix)
+
+
 def _compacted(names: list[str]) -> bool:
     """Whether all files of a month come from one rewrite, so no key repeats."""
     return len({n[: len(_COMPACT) + 32] for n in names}) == 1 and names[0].startswith(_COMPACT)
@@ -337,5 +348,6 @@ def write_keyed(rows: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
         fs.mkdirs(target.getParent())
         if not fs.rename(leaf, target):
             raise RuntimeError(f"could not install {relative}")
+        _batches.add(f"{path.rstrip('/')}/{relative}")
     # Staged by this attempt: folders already installed were moved out.
     fs.delete(root, True)
