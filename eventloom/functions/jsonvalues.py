@@ -120,3 +120,9 @@ def object_fields(json: Column, value_type: str) -> Column:
     names = F.transform(fields, lambda f: f["key"])
     last = F.filter(fields, lambda f, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), f["key"]))
     return F.when(F.size(F.array_distinct(names)) < F.size(names), last).otherwise(fields)
+
+
+def string_field(json: Column, name: str) -> Column:
+    """A field of a JSON object if it is a string, else null."""
+    value = F.from_json(json, f"`{name}` variant", {"allowSingleQuotes": "false"})[name]
+    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))

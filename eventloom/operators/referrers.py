@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.jsonvalues import is_string
+from ..functions.jsonvalues import string_field
 
 
 def web_host(url: Column) -> Column:
@@ -13,12 +13,6 @@ def web_host(url: Column) -> Column:
     return F.when(host != "", host)
 
 
-def _property(raw: Column, name: str) -> Column:
-    """A field of a JSON object if it is a string."""
-    value = F.from_json(raw, f"`{name}` variant", {"allowSingleQuotes": "false"})[name]
-    return F.when(is_string(value), F.try_variant_get(value, "$", "string"))
-
-
 def with_traffic_source(events: DataFrame, sources: DataFrame) -> DataFrame:
     """Adds ``kind`` and ``source`` of the site that led to each web event (raw_properties).
 
@@ -27,7 +21,7 @@ def with_traffic_source(events: DataFrame, sources: DataFrame) -> DataFrame:
     are direct (no referrer), internal (the same host) and external.
     """
     raw = F.col("raw_properties")
-    hosts = events.withColumns({"_from": web_host(_property(raw, "$referrer")), "_at": web_host(_property(raw, "$url"))})
+    hosts = events.withColumns({"_from": web_host(string_field(raw, "$referrer")), "_at": web_host(string_field(raw, "$url"))})
     # Each host is looked up once, by itself and by all of its endings after a dot.
     distinct = hosts.select("_from").where("_from is not null").distinct()
     parts = F.split("_from", "\\.", -1)

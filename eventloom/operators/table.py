@@ -1,6 +1,7 @@
 """Event-table semantics: one row per event key, retention, date-range reads."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ def deduplicate(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*DEDUP_KEY).agg(winner).select("_w.*").select(*cols)
 
 
-def latest_values(rows: DataFrame) -> DataFrame:
+def latest_values(rows: DataFrame, key: Sequence[str] = DEDUP_KEY) -> DataFrame:
     """The rows that ``deduplicate`` keeps, for reports that need few of their columns.
 
     Every column is an aggregate of its own, so Spark reads and shuffles only
@@ -32,8 +33,8 @@ def latest_values(rows: DataFrame) -> DataFrame:
     of the same row.
     """
     arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
-    values = [F.max_by(c, arrival).alias(c) for c in rows.columns if c not in DEDUP_KEY]
-    return rows.groupBy(*DEDUP_KEY).agg(*values).select(*rows.columns)
+    values = [F.max_by(c, arrival).alias(c) for c in rows.columns if c not in key]
+    return rows.groupBy(*key).agg(*values).select(*rows.columns)
 
 
 def retained(event_date, as_of: dt.date, months: int = 12):

@@ -1,5 +1,7 @@
 """Page-view cleaning, traffic exclusion, enrichment and reports."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from ..functions.addresses import in_ranges, ipv4_prefix_text, ipv6_prefix_text,
 from ..functions.times import local_date
 from ..operators import enrich, reports, sessions, settings as st, urls
 from ..operators.reports import estimate_distinct
-from ..schemas import DEFAULT_TZ
+from ..operators.table import latest_values
+from ..schemas import ARRIVAL_ORDER, DEFAULT_TZ
 from ..sources import event_table
 
 
@@ -316,13 +319,18 @@ def dimensions(spark: SparkSession, tables: str) -> dict:
     }
 
 
-def enrich_views(views: DataFrame, dims: dict) -> DataFrame:
-    """Kept page views with page path, key, masked URL, search term, region and agent."""
+def enrich_views(views: DataFrame, dims: dict, keep: Sequence[str] = ("view_id",), mark: bool = False) -> DataFrame:
+    """Kept page views with page path, key, masked URL, search term, region and agent, after the columns in ``keep``.
+
+    With ``mark``, excluded views stay too, and the column ``excluded`` tells them apart.
+    """
     parsed = views.withColumn("_addr", parse_address(F.col("client_ip")))
     attached = enrich.attach_settings(parsed, st.load_settings(dims["snapshots"]))
-    kept = attached.where(~agent_excluded() & ~address_excluded())
+    counts = ~agent_excluded() & ~address_excluded()
+    kept = attached.withColumn("excluded", ~counts) if mark else attached.where(counts)
     cleaned = kept.select(
-        "view_id",
+        *keep,
+        *(["excluded"] if mark else []),
         "project",
         "url",
         "client_ip",
@@ -346,6 +354,19 @@ def enrich_page_views(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
+#: Columns of an uploaded page view that enrichment passes on: its key, its referrer and when it arrived.
+UPLOADED = ["_track_id", "distinct_id", "referrer", *ARRIVAL_ORDER]
+
+
+def collected_views(spark: SparkSession, path: str) -> DataFrame:
+    """Page views that were collected from uploads into ``path``, each as it arrived last, without excluded ones."""
+    rows = spark.read.parquet(path).drop("batch", "view_day")
+    key = ["_track_id", "distinct_id", "viewed_at"]
+    latest = latest_values(rows, key).where("not excluded")
+    first = [*key, "project", "url", "referrer", "client_ip"]
+    return latest.select(*first, *[c for c in rows.columns if c not in (*first, "excluded", *ARRIVAL_ORDER)])
+
+
 def write_views(rows: DataFrame, path: str, batch_id: int, tz: str = DEFAULT_TZ) -> None:
     """Store enriched views in a folder per view day, once per batch."""
     day = F.date_format(local_date(F.col("viewed_at"), tz), "yyyyMMdd")

@@ -398,4 +398,28 @@ SELECT app_id, 1 AS step, 'search' AS event, n1 AS users, 1.0 AS share FROM n
 UNION ALL SELECT app_id, 2, 'add_to_cart', n2, n2 / n1 FROM n
 UNION ALL SELECT app_id, 3, 'checkout', n3, n3 / n1 FROM n"""
 
+COLLECTION_GAPS_SQL = f"""{_DEDUP},
+n AS (SELECT app_id, event_date, count(*) AS events FROM d GROUP BY ALL),
+c AS (SELECT app_id, CAST(unnest(generate_series(min(event_date), (SELECT max(event_date) FROM n), INTERVAL 1 DAY)) AS DATE) AS event_date
+      FROM n GROUP BY app_id),
+f AS (SELECT app_id, event_date, coalesce(events, 0) AS events FROM c LEFT JOIN n USING (app_id, event_date)),
+j AS (SELECT *, median(events) OVER w AS usual, count(*) OVER w AS days FROM f
+      WINDOW w AS (PARTITION BY app_id ORDER BY event_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT app_id, event_date, events, usual FROM j WHERE days = 28 AND events < 0.5 * usual"""
+
+_EARLIER = DEDUPLICATED_EVENTS_SQL.replace(
+    "FROM event_store)", "FROM event_store WHERE coalesce(arrival_received_ms, 0) < 1798128000000)"
+)
+
+CHANGED_ACTIVITY_SQL = f"""{_DEDUP}, o AS ({_EARLIER}),
+a AS (SELECT event_date, app_id, count(*) AS events, count(DISTINCT distinct_id) AS users,
+             count(DISTINCT nullif(device_id, '')) AS devices FROM d GROUP BY ALL),
+b AS (SELECT event_date, app_id, count(*) AS old_events, count(DISTINCT distinct_id) AS old_users,
+             count(DISTINCT nullif(device_id, '')) AS old_devices FROM o GROUP BY ALL)
+SELECT * FROM (
+  SELECT event_date, app_id, coalesce(events, 0) AS events, coalesce(users, 0) AS users, coalesce(devices, 0) AS devices,
+         coalesce(old_events, 0) AS old_events, coalesce(old_users, 0) AS old_users, coalesce(old_devices, 0) AS old_devices
+  FROM a FULL JOIN b USING (event_date, app_id))
+WHERE (events, users, devices) <> (old_events, old_users, old_devices)"""
+
 SCAN_EVENT_DATES_SQL = f"SELECT {_COLS} FROM event_store"

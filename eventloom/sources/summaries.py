@@ -22,12 +22,16 @@ def read_days(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return rows.join(latest, ["event_date", "batch"], "left_semi").select(*schema.names)
 
 
+def _write(rows: DataFrame, path: str, batch: int) -> None:
+    write_keyed(rows.repartition("event_date"), path, batch, partition_by=("event_date",))  # one file per day
+
+
 def start_summary(rows: DataFrame, path: str) -> None:
     """Store the first version of a summary in the new folder ``path``."""
-    write_keyed(rows, path, 0, partition_by=("event_date",))
+    _write(rows, path, 0)
 
 
 def replace_days(rows: DataFrame, path: str) -> None:
     """Store ``rows`` as the new version of the days that they hold."""
     newest = _stored(rows.sparkSession, path, rows.schema).agg(F.max("batch")).first()[0]
-    write_keyed(rows, path, 0 if newest is None else newest + 1, partition_by=("event_date",))
+    _write(rows, path, 0 if newest is None else newest + 1)

@@ -23,6 +23,8 @@ CASES = {
     "duplicate_event_report": (store.duplicate_event_report, store.DUPLICATE_EVENT_REPORT_SQL),
     "retention_cohorts": (store.retention_cohorts, store.RETENTION_COHORTS_SQL),
     "conversion_funnel": (store.conversion_funnel, store.CONVERSION_FUNNEL_SQL),
+    "find_collection_gaps": (store.find_collection_gaps, store.COLLECTION_GAPS_SQL),
+    "refresh_daily_activity": (store.refresh_daily_activity, store.CHANGED_ACTIVITY_SQL),
     "scan_event_dates": (store.scan_event_dates, store.SCAN_EVENT_DATES_SQL),
     "load_region_names": (pages.load_region_names, pages.REGION_NAMES_SQL),
 }
