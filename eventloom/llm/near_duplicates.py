@@ -5,9 +5,10 @@ the smallest hash of the set under one hash function each.  Two texts share a
 token with a probability equal to their Jaccard similarity.  A run follows one
 random path of tokens: texts that share the first are put in one bucket, and a
 bucket that is still large is split by the next token, and so on.  Texts in a
-small bucket are compared directly.  A pair at the threshold meets in one run
+small bucket are compared directly.  A pair at a threshold of 0.8 meets in one run
 with a probability of 0.8 in a bucket that needed no split and 0.4 in one that
-was split three times, so ten runs find more than 99 % of such pairs.
+was split three times, so ten runs find more than 99 % of such pairs.  Lower
+thresholds take more runs for that (``runs_for``).
 
 What meets and looks alike by its tokens is then compared exactly, each text
 once with every other of its group, so the links that are counted don't depend
@@ -17,6 +18,7 @@ on the number of runs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +30,12 @@ from eventloom.llm.components import components
 from eventloom.llm.substrings import row_key
 from eventloom.llm.wordhash import Words, chunks, mix, signed, words_of
 
+#: Tokens by which texts of a bucket are compared.
 TOKENS = 64
-RUNS = 10
+#: Tokens of a run's path.
 DEPTH = 4
+#: Share of the pairs at the threshold that runs find even where every bucket is split as often as can be.
+RECALL = 0.994
 #: Buckets with more texts than this are split by another token.
 SPLIT = 1000
 #: Texts that are compared with one another in one task at most.
@@ -39,6 +44,14 @@ BLOCK = 1024
 WIDTH = 1 << 12
 
 
+def runs_for(threshold: float) -> int:
+    """Runs that find ``RECALL`` of the pairs whose similarity is just the threshold."""
+    if not 0 < threshold <= 1:
+        raise ValueError("a threshold is above 0 and at most 1")
+    missed = 1 - threshold**DEPTH
+    return max(1, ceil(log(1 - RECALL) / log(missed))) if missed > 0 else 1
+
+
 def _shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text of each shingle, by text; a text of fewer words is one shingle."""
     at = np.flatnonzero(words.whole(size))
@@ -57,27 +70,28 @@ def _texts(words: Words) -> np.ndarray:
     return total[words.first[1:]] - total[words.first[:-1]]
 
 
-def _tokens(batch: pa.RecordBatch, size: int) -> pa.RecordBatch:
+def _tokens(batch: pa.RecordBatch, size: int, runs: int) -> pa.RecordBatch:
     words = words_of(batch.column("text"), fold=True)
     hashes, rows = _shingles(words, size)
     full, first = np.unique(rows, return_index=True)
     sketch = np.zeros((len(full), TOKENS), np.uint8)
-    heads = np.zeros((len(full), RUNS), np.uint64)
-    paths = np.zeros((len(full), RUNS, DEPTH - 1), np.uint16)
-    for i in range(TOKENS if len(full) else 0):
+    heads = np.zeros((len(full), runs), np.uint64)
+    paths = np.zeros((len(full), runs, DEPTH - 1), np.uint16)
+    for i in range(max(TOKENS, runs * DEPTH) if len(full) else 0):
         factor = mix(np.array([i + 1], np.uint64)) | np.uint64(1)
         token = mix(np.minimum.reduceat(hashes * factor, first) + np.uint64(i))
-        sketch[:, i] = token >> np.uint64(56)
-        if i < RUNS:
+        if i < TOKENS:
+            sketch[:, i] = token >> np.uint64(56)
+        if i < runs:
             heads[:, i] = token
-        elif i < RUNS * DEPTH:
-            paths[:, i % RUNS, i // RUNS - 1] = token >> np.uint64(48)
+        elif i < runs * DEPTH:
+            paths[:, i % runs, i // runs - 1] = token >> np.uint64(48)
     return pa.record_batch(
         [
             batch.column("id").take(pa.array(full)),
             batch.column("crc").take(pa.array(full)),
             signed(_texts(words)[full]),
-            pa.FixedSizeListArray.from_arrays(signed(heads.ravel()), RUNS).cast(pa.list_(pa.int64())),
+            pa.FixedSizeListArray.from_arrays(signed(heads.ravel()), runs).cast(pa.list_(pa.int64())),
             pa.array([x.tobytes() for x in paths], pa.binary()),
             pa.array([x.tobytes() for x in sketch], pa.binary()),
         ],
@@ -206,11 +220,11 @@ def similarity_classes(docs: DataFrame, size: int = 5, threshold: float = 0.8) -
     shingles have a Jaccard similarity of ``threshold`` or more to this row's,
     and ``leader`` marks the class's first row by ``doc_id``.
     """
-    rows = docs.select(*row_key(), "text")
+    rows, runs = docs.select(*row_key(), "text"), runs_for(threshold)
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in chunks(batches):
-            yield _tokens(batch, size)
+            yield _tokens(batch, size, runs)
 
     found = materialize(
         rows.mapInArrow(tokens, "id long, crc long, words long, heads array<long>, paths binary, sketch binary")

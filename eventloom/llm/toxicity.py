@@ -221,8 +221,6 @@ def learn(texts: DataFrame) -> Model:
         for r in _counts(texts, often).collect():
             n[r.label, np.searchsorted(often, np.array([r.stem], np.int64).view(np.uint64)[0])] = r.n
         clear = np.flatnonzero((n[1] + 0.5) / (toxic + 1) > 8 * (n[0] + 0.5) / (clean + 1))
-        clear = clear[np.argsort(-n[1][clear], kind="stable")[:2000]]
-        clear = np.sort(clear)
         stems, n = often[clear], n[:, clear]
         open_ = [x for x in _present(texts.where("label = 1"), stems) if len(x)]
         taken: list[int] = []

@@ -68,6 +68,21 @@ def test_pairs_at_the_threshold_outlast_three_splits(spark, monkeypatch):
     assert sum(r.n_links for r in got) >= 0.98 * len(rows)
 
 
+def test_lower_thresholds_take_more_runs(spark, monkeypatch):
+    assert near_duplicates.runs_for(0.8) == 10 and near_duplicates.runs_for(1) == 1
+    monkeypatch.setattr(near_duplicates, "SPLIT", 1)
+    rows = []
+    for i in range(300):
+        text = [f"{i}-{k}" for k in range(94)]
+        other = [f"other-{w}" if k in range(5, 90, 12) or k == 2 else w for k, w in enumerate(text)]
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(other))]
+    a, b = shingles(rows[0][1]), shingles(rows[1][1])
+    threshold = len(a & b) / len(a | b)
+    assert 0.35 < threshold < 0.55
+    got = near_duplicate_classes(spark.createDataFrame(rows, SCHEMA), threshold=threshold).collect()
+    assert sum(r.n_links for r in got) >= 0.96 * len(rows)
+
+
 def test_all_texts_of_a_very_large_bucket_meet(spark):
     rows = [(1, i, 100) for i in range(100)] + [(2, i, 15) for i in range(15)]
     parts = near_duplicates._in_parts(spark.createDataFrame(rows, "bucket long, words long, count long"), 20)
