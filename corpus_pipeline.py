@@ -18,10 +18,20 @@ from eventloom.llm.tokens import vocabulary
 from eventloom.llm.toxicity import fitted, score_toxicity
 
 
+def _aside(docs: DataFrame) -> DataFrame:
+    """``docs`` with all columns that no stage uses renamed, so that they can't clash with a stage's own."""
+    return docs.toDF(*[c if c in ("doc_id", "text", "n_chars") else f"c{i}" for i, c in enumerate(docs.columns)])
+
+
+def _back(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` under their own names."""
+    return found.select(*_aside(docs).columns).toDF(*docs.columns)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leaves out documents that are toxic with a probability of 0.7 or more."""
     model = fitted(docs, table(spark, tables, "labels"))
-    return score_toxicity(docs, model).where("toxicity < 0.7").drop("toxicity")
+    return _back(score_toxicity(_aside(docs), model).where("toxicity < 0.7"), docs)
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -31,15 +41,15 @@ def drop_similar(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Cuts passages of 20 words and more out of documents if they occur earlier, too."""
-    cut = remove_repeats(docs)
+    cut = remove_repeats(_aside(docs))
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
-    return cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)).drop("n_words", "n_removed")
+    return _back(cut.withColumn("n_chars", length.cast(docs.schema["n_chars"].dataType)), docs)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Leaves out documents that hold ten words in a row of a benchmark item, or all of a shorter one."""
-    found = find_contamination(docs, table(spark, tables, "benchmark"))
-    return found.where("not contaminated").select(*docs.columns)
+    found = find_contamination(_aside(docs), table(spark, tables, "benchmark"))
+    return _back(found.where("not contaminated"), docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
