@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventloom.catalog import materialize
+from eventloom.catalog import stored
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def components(edges: DataFrame) -> DataFrame:
         # small star: smaller neighbours and the node itself go to the smallest one
         edges = _pairs(edges)
         least = edges.groupBy(F.col("b").alias("a")).agg(F.min("a").alias("m"))
-        edges = materialize(
+        edges = stored(
             _pairs(
                 edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
                 .join(least, "a")

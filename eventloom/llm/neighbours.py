@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventloom.catalog import materialize, table
+from eventloom.catalog import stored, table
 from eventloom.llm.near_duplicates import _bounds, _groups
 
 #: Neighbours that each vector keeps.
@@ -158,10 +158,10 @@ def build_index(vectors: DataFrame) -> Index:
     members = vectors.where(usable(F.col("embedding"))).select(
         F.xxhash64(F.transform("embedding", lambda x: x.cast("double"))).alias("node"), F.col("vec_id").cast("long").alias("vec_id"), "embedding"
     )
-    places = materialize(members.dropDuplicates(["node"]).select("node", "embedding").mapInArrow(_codes, "node long, code binary"))
+    places = stored(members.dropDuplicates(["node"]).select("node", "embedding").mapInArrow(_codes, "node long, code binary"))
     ordered = places.mapInArrow(_orders, "way long, key double, node long, code binary")
     pairs = ordered.repartitionByRange("way", "key", "node").sortWithinPartitions("way", "key", "node").mapInArrow(_first, _PAIR)
-    known = materialize(_best(pairs.groupBy("node", "to").agg(F.max("near").alias("near")), "node", DEGREE))
+    known = stored(_best(pairs.groupBy("node", "to").agg(F.max("near").alias("near")), "node", DEGREE))
     known, size, turn = known.withColumn("new", F.lit(True)), places.count(), 0
     while True:
         least = known.groupBy("node").agg(F.when(F.count("*") >= DEGREE, F.min("near")).otherwise(F.lit(-1.5)).cast("float").alias("least"))
@@ -169,7 +169,7 @@ def build_index(vectors: DataFrame) -> Index:
         found = around.repartition("centre", "part").sortWithinPartitions("centre", "part", "node").mapInArrow(_descend, _PAIR)
         both = known.withColumn("new", F.lit(False)).unionByName(found.withColumn("new", F.lit(True)))
         merged = both.groupBy("node", "to").agg(F.max("near").alias("near"), F.min("new").alias("new"))
-        known, turn = materialize(_best(merged, "node", DEGREE)), turn + 1
+        known, turn = stored(_best(merged, "node", DEGREE)), turn + 1
         if known.where("new").count() <= CHANGED * DEGREE * size:
             break
     return Index(places, known.select("node", "to"), members)
@@ -193,9 +193,9 @@ def search(index: Index, queries: DataFrame, count: int = 5) -> DataFrame:
     own = queries.where(usable(F.col("embedding"))).select(
         F.col("vec_id").cast("long").alias("query_id"), F.xxhash64(F.transform("embedding", lambda x: x.cast("double"))).alias("node"), "embedding"
     )
-    own = materialize(own.dropDuplicates(["query_id"]))
+    own = stored(own.dropDuplicates(["query_id"]))
     codes = own.dropDuplicates(["node"]).select("node", "embedding").mapInArrow(_codes, "node long, code binary")
-    codes = materialize(own.select("query_id", "node").join(codes, "node").withColumnRenamed("code", "own"))
+    codes = stored(own.select("query_id", "node").join(codes, "node").withColumnRenamed("code", "own"))
     entries = index.places.orderBy(F.xxhash64("node")).limit(ENTRIES).collect()
     nodes = np.array([r.node for r in entries], np.int64)
     matrix = np.array([np.frombuffer(r.code, np.int8) for r in entries], np.float32)
@@ -211,7 +211,7 @@ def search(index: Index, queries: DataFrame, count: int = 5) -> DataFrame:
     # a query that is in the index begins at its own place, too
     place = codes.join(index.places.select("node"), "node").select("query_id", F.col("node").alias("to"), F.lit(1.0).cast("float").alias("near"))
     beam = codes.mapInArrow(enter, "query_id long, to long, near float").unionByName(place).dropDuplicates(["query_id", "to"])
-    beam = materialize(beam.withColumn("followed", F.lit(False)))
+    beam = stored(beam.withColumn("followed", F.lit(False)))
     while not beam.where("not followed").isEmpty():
         order = Window.partitionBy("query_id", "followed").orderBy(F.desc("near"), "to")
         beam = beam.withColumn("now", ~F.col("followed") & (F.row_number().over(order) <= FOLLOWED))
@@ -220,7 +220,7 @@ def search(index: Index, queries: DataFrame, count: int = 5) -> DataFrame:
         seen = ahead.join(index.places.withColumnRenamed("node", "to"), "to").join(codes.select("query_id", "own"), "query_id")
         seen = seen.mapInArrow(_measure, "query_id long, to long, near float").withColumn("followed", F.lit(False))
         both = beam.select("query_id", "to", "near", (F.col("followed") | F.col("now")).alias("followed")).unionByName(seen)
-        beam = materialize(_best(both, "query_id", KEPT))
+        beam = stored(_best(both, "query_id", KEPT))
 
     # of equal vectors only the first can be among the nearest
     firsts = Window.partitionBy("node").orderBy("vec_id")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..catalog import materialize
+from ..catalog import stored
 
 
 def connected(edges: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def connected(edges: DataFrame) -> DataFrame:
         least = links.groupBy("b").agg(F.min("a").alias("least"))
         joined = links.join(least, "b")
         moved = joined.select(F.col("least").alias("a"), F.col("a").alias("b"))
-        links = materialize(_ordered(joined.select(F.col("least").alias("a"), "b").unionByName(moved)))
+        links = stored(_ordered(joined.select(F.col("least").alias("a"), "b").unionByName(moved)))
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             roots = links.select(F.col("a").alias("node"), F.col("a").alias("root")).distinct()

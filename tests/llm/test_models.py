@@ -5,8 +5,10 @@ import random
 import numpy as np
 
 from eventloom.llm import language_model, neighbours, quality, toxicity
+from eventloom.llm.components import components
 from eventloom.llm.labelled import labelled_texts
 from eventloom.llm.neighbours import build_index, search
+from eventloom.operators.graph import connected
 
 
 def made_up(spark):
@@ -157,3 +159,15 @@ def test_search_goes_on_until_it_arrives(spark, monkeypatch):
     queries = [(1000 + i, [float(x) for x in ring(i + 0.2)]) for i in range(0, 300, 20)]
     got = search(index, spark.createDataFrame(queries, "vec_id long, embedding array<double>"), 1).collect()
     assert {r.query_id: r.vec_id for r in got} == {1000 + i: i for i in range(0, 300, 20)}
+
+
+def test_size_estimates_stay_plain_in_loops(spark, capsys):
+    m = np.random.default_rng(1).normal(size=(600, 16))
+    index = build_index(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "vec_id long, embedding array<double>"))
+    chain = spark.range(60).selectExpr("id as a", "id + 1 as b")
+    for looped in (index.graph, components(chain), connected(chain)):
+        capsys.readouterr()
+        looped.explain(mode="cost")
+        sizes = capsys.readouterr().out
+        # beyond 2,048 EiB, sizes are written with an exponent
+        assert "sizeInBytes=" in sizes and "E+" not in sizes
