@@ -2,10 +2,11 @@
 
 import gzip
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from eventloom.functions.compression import gunzip_bytes
+from eventloom.functions.compression import gunzip, gunzip_bytes
 from eventloom.functions.jsonvalues import as_long
 from eventloom.functions.times import local_date_of_millis
 from eventloom.operators.reports import property_key_inventory
@@ -19,6 +20,16 @@ def test_large_payload_decompresses():
     assert gunzip_bytes(gzip.compress(text, 1)) == text
 
 
+def test_unpacked_payloads_leave_in_chunks(spark):
+    texts = [bytes([65 + i]) * (3 << 20) for i in range(6)]
+    packed = [gzip.compress(texts[0], 1), None, *(gzip.compress(t, 1) for t in texts[1:]), b"not gzip"]
+    right = [texts[0], None, *texts[1:], None]
+    chunks = list(gunzip.func(iter([pa.array(packed, pa.binary())])))
+    assert [x for c in chunks for x in c.to_pylist()] == right and max(c.nbytes for c in chunks) < 8 << 20
+    rows = spark.createDataFrame(list(enumerate(packed)), "i int, b binary").coalesce(1).select("i", gunzip("b").alias("t"))
+    assert [(r.i, r.t and bytes(r.t)) for r in rows.orderBy("i").collect()] == list(enumerate(right))
+
+
 def test_time_out_of_range_has_no_date(spark):
     rows = spark.createDataFrame([(0,), (2**63 - 1,), (-(2**63),)], "ms long")
     got = [r[0] for r in rows.select(local_date_of_millis(F.col("ms"), "+08:00").cast("string")).collect()]
