@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from eventloom.functions.compression import gunzip, gunzip_bytes
 from eventloom.functions.jsonvalues import as_long
 from eventloom.functions.times import local_date_of_millis
+from eventloom.operators import uploads
 from eventloom.operators.reports import property_key_inventory
 from eventloom.operators.urls import rewrite
 from eventloom.plans import store, topic
@@ -30,6 +31,15 @@ def test_unpacked_payloads_leave_in_chunks(spark):
     assert [(r.i, r.t and bytes(r.t)) for r in rows.orderBy("i").collect()] == list(enumerate(right))
 
 
+def test_uploads_are_unpacked_once(spark, capsys):
+    names = "request_id body query_string remote_addr x_forwarded_for proxy_client_ip wl_proxy_client_ip user_agent".split()
+    requests = spark.createDataFrame([("r", *[None] * 7)], ", ".join(f"{n} string" for n in names))
+    lines = uploads.archive_lines(uploads.decode(requests.withColumn("received_at", F.current_timestamp())), "UTC")
+    capsys.readouterr()
+    lines.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_time_out_of_range_has_no_date(spark):
     rows = spark.createDataFrame([(0,), (2**63 - 1,), (-(2**63),)], "ms long")
     got = [r[0] for r in rows.select(local_date_of_millis(F.col("ms"), "+08:00").cast("string")).collect()]
