@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventloom.operators import envelopes, events
 from eventloom.operators.table import deduplicate, expire
 from eventloom.plans.topic import counters, drop_stale, loaded_events, rejects, stage_messages
-from eventloom.schemas import TOPIC_MESSAGES
+from eventloom.schemas import DEDUP_KEY, TOPIC_MESSAGES
 
 
 def _messages(spark, values):
@@ -186,6 +186,23 @@ def test_deduplicate_keeps_last_arrival_and_is_idempotent(spark):
     assert deduplicate(rows.repartition(3)).count() == 2
 
 
+def test_deduplicate_settles_equal_arrivals_alike_in_any_order(spark):
+    rows = loaded_events(stage_messages(_messages(spark, [_env(_event(type=v), ms=10) for v in "132"])))
+    same = rows.withColumn("arrival_message_id", F.lit(None).cast("string")).withColumn("arrival_received_ms", F.lit(None).cast("long"))
+    up, down = (same.coalesce(1).sortWithinPartitions("type", ascending=a) for a in (True, False))
+    for df in (up, down):
+        [kept] = deduplicate(df).collect()
+        assert kept.type == "3"
+        assert kept.distinct_id == "u7" and kept.arrival_received_ms is None
+
+
+def test_deduplicate_shuffles_each_column_once(spark):
+    rows = loaded_events(stage_messages(_messages(spark, [_env(_event())])))
+    aggregate = deduplicate(rows)._jdf.queryExecution().analyzed().child().child()
+    winner = aggregate.schema().last().dataType().fieldNames()
+    assert sorted([*DEDUP_KEY, *winner]) == sorted(rows.columns)
+
+
 @pytest.mark.parametrize("as_of,kept", [(dt.date(2025, 2, 27), 1), (dt.date(2025, 2, 28), 0)])
 def test_expiry_clamps_month_ends(spark, as_of, kept):
     df = spark.createDataFrame([(dt.date(2024, 2, 29),)], "event_date date")
