op3_decontamination: find benchmark passages without shuffling texts

Symptom: the contamination report shuffled 586 MB for 0.51 GB of documents, though only a few documents share anything with the benchmark.
Evidence: 566 MB of it were the texts of all documents, moved to join them with likely matches, whose words were compared only afterwards.
Fix: the words of a likely match are compared with the benchmark's passages where the text is read, and only places and item ids go on. For this the benchmark's fingerprints, one number per window, are always broadcast; they don't grow with the documents.
Effect: at 0.6 GB of input CPU 490 -> 434 s, shuffle 0.72 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 26 s, peak JVM execution memory of a task 135 -> 69 MB; at 6 GB of input CPU 2552 -> 2271 s, shuffle 7.19 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 39 -> 40 s, peak JVM execution memory of a task 101 -> 76 MB; with hot keys, at 0.6 GB of input CPU 309 -> 307 s, shuffle 0.22 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -4,7 +4,8 @@ Documents and benchmark items are compared by windows of consecutive words.
 Each window is represented by the smallest hash of the shorter runs of words
 (grams) in it; windows of the same words have the same one, so a join on these
 fingerprints misses no shared window.  What it finds is then extended to the
-full window, word by word, where the document and the item must agree.
+full window, where all words of the document and the item must agree.  That
+happens beside the document's text, so texts aren't shuffled to find passages.
 """
 
 from __future__ import annotations
@@ -80,37 +81,42 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     docs = docs.drop("n_words", "n_hit", "items", "contaminated")
     names = [f"c{i}" for i in range(len(docs.columns))]
-    plain = docs.select(*row_key(), *[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)])
     text = F.col(names[docs.columns.index("text")])
+    plain = docs.select(*row_key(), *[F.col(f"`{c}`").alias(n) for c, n in zip(docs.columns, names)])
+    # different texts of one id may share a checksum; hashed from another start, they don't share this as well
+    plain = plain.withColumn("digest", F.xxhash64(F.lit("text"), text))
+    row = ["id", "crc", "digest"]
     passages = benchmark_windows(benchmark, window)
     # shorter items need a look at windows of their own size; there are fewer such sizes than words in a window
     short = [r["size"] for r in passages.where(F.col("size") < window).select("size").distinct().collect()]
     found = None
     for size in [window, *sorted(short)]:
-        marked = passages.where(F.col("size") == size).withColumn(
-            "mark", _fingerprints(F.split("passage", " "), size, min(gram, size) if size == window else size)[0]
-        )
-        marks = plain.select("id", "crc", F.posexplode(_fingerprints(_words(text), size, min(gram, size) if size == window else size)).alias("at", "mark"))
-        hits = marks.join(marked.select("mark").distinct(), "mark", "left_semi").join(marked, "mark")
-        hits = hits.select("id", "crc", F.struct("at", "size", "passage", "items").alias("hit"))
+        width = min(gram, size) if size == window else size
+        sought = passages.where(F.col("size") == size)
+        marks = sought.select(_fingerprints(F.split("passage", " "), size, width)[0].alias("mark")).distinct()
+        # Every window stands beside the words of its whole text until it is known to be sought, so rows mustn't
+        # move before.  The broadcast holds a number for each window of the benchmark, however many documents there are.
+        windows = plain.select(*row, _words(text).alias("words")).withColumn("marks", _fingerprints(F.col("words"), size, width))
+        windows = windows.select(*row, "words", F.posexplode_outer("marks").alias("at", "mark")).join(F.broadcast(marks), "mark", "left_semi")
+        # never null, which spares a test for null of every window's text before the first join
+        passage = F.coalesce(_joined(F.slice("words", F.col("at") + 1, size)), F.lit(""))
+        hits = windows.select(*row, "at", passage.alias("passage")).join(sought, "passage")
+        hits = hits.select(*row, F.sequence("at", F.col("at") + (size - 1)).alias("covered"), "items")
         found = hits if found is None else found.unionByName(hits)
-    found = found.groupBy("id", "crc").agg(F.collect_set("hit").alias("hits"))
-    words = F.col("words")
-    checked = (
-        plain.join(found, ["id", "crc"], "left")
-        .withColumn("words", _words(text))
-        .withColumn("n_words", F.size(words).cast("long"))
-        .withColumn("hits", F.filter("hits", lambda h: _joined(F.slice(words, h["at"] + 1, h["size"])) == h["passage"]))
-        .withColumn("hits", F.coalesce("hits", F.array().cast("array<struct<at:int,size:int,passage:string,items:array<string>>>")))
+    found = found.groupBy(*row).agg(F.collect_set("covered").alias("covered"), F.collect_set("items").alias("found"))
+    none = F.array().cast("array<string>")
+    return (
+        plain.withColumn("n_words", F.size(_words(text)).cast("long"))
+        .join(found, row, "left")
+        .select(
+            *names,
+            "n_words",
+            F.coalesce(F.size(F.array_distinct(F.flatten("covered"))), F.lit(0)).cast("long").alias("n_hit"),
+            F.coalesce(F.array_sort(F.array_distinct(F.flatten("found"))), none).alias("items"),
+            F.col("found").isNotNull().alias("contaminated"),
+        )
+        .toDF(*docs.columns, "n_words", "n_hit", "items", "contaminated")
     )
-    covered = F.flatten(F.transform("hits", lambda h: F.sequence(h["at"], h["at"] + h["size"] - 1)))
-    return checked.select(
-        *names,
-        "n_words",
-        F.size(F.array_distinct(covered)).cast("long").alias("n_hit"),
-        F.array_sort(F.array_distinct(F.flatten(F.transform("hits", lambda h: h["items"])))).alias("items"),
-        (F.size("hits") > 0).alias("contaminated"),
-    ).toDF(*docs.columns, "n_words", "n_hit", "items", "contaminated")
 
 
 def contamination_report(spark, tables: str) -> DataFrame:

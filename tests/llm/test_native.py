@@ -51,6 +51,28 @@ def test_contamination_matches_brute_force(spark):
     assert got == expected_hits(docs, items)
 
 
+def shuffled_columns(df):
+    """Names of all columns that the plan's shuffles carry."""
+    found, nodes = set(), [df._jdf.queryExecution().executedPlan().initialPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.children().apply(i) for i in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            found |= {node.output().apply(i).name() for i in range(node.output().size())}
+    return found
+
+
+def test_contamination_is_found_without_shuffling_texts(spark):
+    passage = "one two three four five six seven eight nine ten eleven"
+    items = [(1, passage), (2, "Short One"), (3, None)]
+    # Made up for the test: rows that share an id or have none.
+    docs = [(i, t) for i in (None, 7) for t in (f"x {passage} y", "nothing in here", f"a short one {passage}", None, "", passage, passage)]
+    rows = spark.createDataFrame(docs, "doc_id long, text string")
+    got = find_contamination(rows, spark.createDataFrame(items, "item_id long, text string")).drop("text")
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == expected_hits(docs, items)
+    assert "id" in shuffled_columns(got) and not shuffled_columns(got) & {"c1", "text", "words"}
+
+
 def expected_rule(url):
     rest = url.partition("://")[2] if url else ""
     rest = re.split("[?#]", rest)[0]
